@@ -59,3 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read several times (e.g. by a multi-pass
+    algorithm) and recomputing it would repeat expensive parsing; a lost
+    executor then rereads the checkpoint instead of recomputing.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
