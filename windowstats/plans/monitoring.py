@@ -26,6 +26,17 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
+# Reference statement of redelivery_audit for DuckDB over the messages table.
+REDELIVERY_AUDIT_SQL = """
+SELECT message_id, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
+       min(publish_time) AS publish_time, count(DISTINCT payload) = 1 AS same_payload,
+       max(delivery_attempt) AS max_attempt
+FROM messages
+GROUP BY message_id
+HAVING count(*) >= 2
+"""
+
+
 def dead_letter_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly dead letters per error class and their share of that hour's messages."""
     classified = ingest.classify_payloads(tables.messages(spark, tables_dir), ["publish_time", "exception_type"])

@@ -16,6 +16,12 @@ from windowstats.plans import tables
 from windowstats.sources.messages import SCAN_COLUMNS
 
 
+# Reference statement of batch_scan_messages for DuckDB over the messages table.
+BATCH_SCAN_MESSAGES_SQL = """
+SELECT seq, message_id, publish_time, payload, attributes, delivery_attempt FROM messages
+"""
+
+
 def batch_scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message table as a bounded scan, payload bytes unchanged."""
     return tables.messages(spark, tables_dir).select(*SCAN_COLUMNS)

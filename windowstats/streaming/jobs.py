@@ -58,13 +58,16 @@ def watermarked_summary(
     time_col: str = "publish_time",
     size: str = DEFAULT_SIZE,
     lateness: str = "0 seconds",
+    exact_scale: int | None = None,
 ) -> DataFrame:
     """Windowed group summary with late readings dropped after ``lateness``.
 
     A reading is late once the watermark (largest time seen minus
     ``lateness``) has passed the end of its window.
     """
-    return aggregate.group_summary(readings.withWatermark(time_col, lateness), time_col=time_col, size=size)
+    return aggregate.group_summary(
+        readings.withWatermark(time_col, lateness), time_col=time_col, size=size, exact_scale=exact_scale
+    )
 
 
 def _reading_columns(messages: DataFrame) -> list[str]:
@@ -120,6 +123,7 @@ def start_window_stats(
     lateness: str = "0 seconds",
     dead_letter_columns: list[str] | None = None,
     with_dead_letters: bool = True,
+    exact_scale: int | None = None,
 ) -> WindowStatsQueries:
     """Start the statistics job over a stream of messages.
 
@@ -129,7 +133,7 @@ def start_window_stats(
     folders resumes where the previous run stopped.
     """
     readings = ingest.parse_messages(messages, _reading_columns(messages))
-    summary = watermarked_summary(readings, time_col, size, lateness)
+    summary = watermarked_summary(readings, time_col, size, lateness, exact_scale)
     summaries = (
         summary.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/group_summary")
