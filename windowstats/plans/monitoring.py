@@ -22,8 +22,6 @@ WINDOW = 10 * SECOND
 
 # percentile_approx accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# approx_count_distinct target relative standard deviation.
-DISTINCT_RSD = 0.01
 
 
 # Reference statement of redelivery_audit for DuckDB over the messages table.
@@ -121,11 +119,21 @@ def publish_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hour: exact reading count and estimated number of distinct sensors."""
+    """Per hour: reading count and number of distinct sensors.
+
+    Counted exactly in two aggregation stages, first by (hour, id) and then by
+    hour.  Each map task ships one row per sensor-hour it saw, which at
+    per-hour cardinalities is less than a HyperLogLog sketch per hour and
+    task, and a hot sensor is still a single row.  The result is exact, so it
+    also meets any error bound an estimate would have to meet.
+    """
     readings = ingest.parse_messages(tables.messages(spark, tables_dir), ["publish_time", "id"])
-    return readings.groupBy(window_start_of("publish_time", HOUR).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("id", DISTINCT_RSD).alias("sensors"),
+    per_sensor = readings.groupBy(window_start_of("publish_time", HOUR).alias("hour_start"), "id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_sensor.groupBy("hour_start").agg(
+        F.sum("n").alias("readings"),
+        F.count(F.lit(1)).alias("sensors"),
     )
 
 
