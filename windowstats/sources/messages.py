@@ -77,18 +77,23 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     exist only within a file.  A trailing newline ends the last line rather
     than starting an empty one; carriage returns stay part of the line.
     """
-    return _file_lines(_with_file_columns(spark.read.option("wholetext", "true").text(path)))
+    return _file_lines(_with_file_columns(spark.read.text(path, wholetext=True)))
 
 
 def read_landed_line_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
 ) -> DataFrame:
     """Unbounded version of ``read_landed_lines`` over a landing folder.
 
-    The checkpoint of the consuming query records every file read, so each
-    landed file is picked up exactly once, also across restarts.
+    Files are taken in modification-time order, at most
+    ``max_files_per_trigger`` per micro-batch.  The checkpoint of the
+    consuming query records every file read, so each landed file is picked up
+    exactly once, also across restarts.  ``max_file_age`` widens the window
+    (7 days by default) in which the source still considers old files.
     """
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return _file_lines(_with_file_columns(reader.load(path)))
