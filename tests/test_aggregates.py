@@ -131,8 +131,8 @@ def test_group_readings_sorted_with_nan_last(spark):
     assert values[:3] == [9.0, 9.0, 5.0] and math.isnan(values[3])
 
 
-# The reference's published sample window: id, first and last second past
-# 15:48, record count and mean as printed.
+# A documented sample window of ten sensors: id, first and last second past
+# 15:48, record count and mean as printed in the group report.
 SAMPLE = [
     (0, 30.494083, 39.022577, 10, 0.198),
     (1, 31.657540, 39.256653, 13, 0.985),

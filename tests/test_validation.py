@@ -111,8 +111,8 @@ def test_key_error_messages(spark):
     assert [rows[i].exception_message for i in range(3)] == ["'id'", "'timestamp'", "'value'"]
 
 
-def test_reference_cases_with_local_zone(spark):
-    """The two readings of the original unit tests, read at UTC+1."""
+def test_documented_cases_with_local_zone(spark):
+    """Two readings an hour past the epoch written without an offset, read at UTC+1."""
     payloads = [
         _b('{"id": 1, "timestamp": "1970-01-01T01:00:00.000000", "value": 1}'),
         _b('{"id": 1, "timestamp": "1970-01-01T01:00:00.001000", "value": 1}'),

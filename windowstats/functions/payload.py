@@ -90,9 +90,13 @@ def document_root(wrapped: Column) -> Column:
     return F.variant_get(wrapped, "$[0]", "variant")
 
 
-def top_kind(text: Column) -> Column:
-    """Kind of the top-level value of a valid document, from its first character."""
-    first = F.regexp_extract(text, r"^[ \t\r\n]*+(.)", 1)
+def first_char(text: Column) -> Column:
+    """The first character after leading JSON whitespace."""
+    return F.regexp_extract(text, r"^[ \t\r\n]*+(.)", 1)
+
+
+def top_kind(first: Column) -> Column:
+    """Kind of the top-level value of a valid document, from ``first_char`` of its text."""
     return (
         F.when(first == "{", F.lit("object"))
         .when(first == "[", F.lit("array"))
@@ -108,9 +112,9 @@ def field(root: Column, key: str) -> Column:
     return F.variant_get(root, f"$.{key}", "variant")
 
 
-def variant_kind(value: Column) -> Column:
-    """Coarse JSON kind of a variant: number, string, boolean, null, object or array."""
-    schema = F.schema_of_variant(value)
+def variant_kind(schema: Column) -> Column:
+    """Coarse JSON kind (number, string, boolean, null, object or array) of a
+    variant, from its ``schema_of_variant`` text."""
     return (
         F.when(schema.isin("BIGINT", "DOUBLE") | schema.startswith("DECIMAL"), F.lit("number"))
         .when(schema == "STRING", F.lit("string"))

@@ -16,19 +16,15 @@ ISO_TIMESTAMP = (
     r"(?::[0-5][0-9](?:\.([0-9]+))?)?"
     r"(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
-# Fraction digits beyond microseconds, which are cut off.
-_EXTRA_FRACTION = r"(\.[0-9]{6})[0-9]+"
-
 UTC_NAMES = ("UTC", "Z", "+00:00", "GMT", "Etc/UTC")
 _OFFSET = re.compile(r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]")
 MICROS_PER_SECOND = 1_000_000
 
 
 def _offset_minutes(offset: Column) -> Column:
-    """Minutes east of UTC of a 'Z' / +hh:mm / -hh:mm text."""
+    """Minutes east of UTC of a +hh:mm / -hh:mm text."""
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int")
-    return F.when(offset == "Z", F.lit(0)).otherwise(sign * minutes)
+    return sign * (F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int"))
 
 
 def parse_iso_timestamp(text: Column, naive_tz: str = "UTC") -> Column:
@@ -42,23 +38,31 @@ def parse_iso_timestamp(text: Column, naive_tz: str = "UTC") -> Column:
     completed to ``yyyy-MM-ddTHH:mm:ss[.f]`` and read by Spark's cast as UTC,
     and the offset is subtracted arithmetically, so the result depends neither
     on the session time zone nor on the range of zone offsets Spark knows.
-    """
-    offset = F.regexp_extract(text, ISO_TIMESTAMP, 2)
-    wall_text = F.substring(text, F.lit(1), F.length(text) - F.length(offset))
-    wall_text = F.regexp_replace(wall_text, _EXTRA_FRACTION, "$1")
-    wall_text = F.when(F.length(wall_text) == 10, F.concat(wall_text, F.lit("T00:00:00"))).otherwise(
-        F.when(F.length(wall_text) == 16, F.concat(wall_text, F.lit(":00"))).otherwise(wall_text)
-    )
-    wall = F.concat(wall_text, F.lit("Z")).try_cast("timestamp")
 
+    Each intermediate appears once in the expression tree: nested ``when``
+    chains over derived texts would copy them into every branch, and that
+    repetition, not the pattern match, dominates the cost per row.
+    """
+    n = F.length(text)
+    # In an accepted text only an offset puts a sign five characters and a
+    # colon two characters before the end; a 'Z' ending is the UTC designator.
+    zulu = text.endswith("Z")
+    signed = (n > 16) & F.substring(text, n - 5, 1).isin("+", "-") & (F.substring(text, n - 2, 1) == ":")
+    wall_len = n - F.when(zulu, F.lit(1)).when(signed, F.lit(6)).otherwise(F.lit(0))
+    # A date alone gets T00:00:00 and a time without seconds gets :00
+    # (lengths 10 and 16); longer wall texts take an empty tail.
+    tail = F.substring(F.lit("T00:00:00"), wall_len - 9, F.lit(19) - wall_len)
+    wall = F.concat(F.substring(text, F.lit(1), wall_len), tail, F.lit("Z")).try_cast("timestamp")
+
+    written = _offset_minutes(F.substring(text, n - 5, 6))
     if naive_tz in UTC_NAMES:
-        naive = wall
+        local = wall
     elif _OFFSET.fullmatch(naive_tz):
-        naive = _shift(wall, _offset_minutes(F.lit(naive_tz)))
+        local = _shift(wall, _offset_minutes(F.lit(naive_tz)))
     else:
-        naive = F.to_utc_timestamp(wall, naive_tz)
-    zoned = _shift(wall, _offset_minutes(offset))
-    return F.when(text.rlike(ISO_TIMESTAMP), F.when(offset == "", naive).otherwise(zoned))
+        local = F.to_utc_timestamp(wall, naive_tz)
+    instant = F.when(signed, _shift(wall, written)).when(zulu, wall).otherwise(local)
+    return F.when(text.rlike(ISO_TIMESTAMP), instant)
 
 
 def _shift(wall: Column, offset_minutes: Column) -> Column:

@@ -30,6 +30,7 @@ from windowstats.functions.payload import (
     document_ok,
     document_root,
     field,
+    first_char,
     top_kind,
     variant_kind,
     wrap_document,
@@ -109,7 +110,15 @@ def classify_payloads(
         "text",
         "utf8_ok",
         "json_ok",
-        F.when(F.col("json_ok"), top_kind(F.col("text"))).alias("top_kind"),
+        F.when(F.col("json_ok"), first_char(F.col("text"))).alias("_first"),
+        "_root",
+    )
+    staged = staged.select(
+        *names,
+        "text",
+        "utf8_ok",
+        "json_ok",
+        F.when(F.col("json_ok"), top_kind(F.col("_first"))).alias("top_kind"),
         "_root",
     )
     is_object = F.col("top_kind") == "object"
@@ -128,7 +137,16 @@ def classify_payloads(
         "json_ok",
         "top_kind",
         *[F.col(f"_{k}") for k in ("id", "timestamp", "value")],
-        *[variant_kind(F.col(f"_{k}")).alias(f"_{k}_kind") for k in ("id", "timestamp", "value")],
+        *[F.schema_of_variant(F.col(f"_{k}")).alias(f"_{k}_schema") for k in ("id", "timestamp", "value")],
+    )
+    staged = staged.select(
+        *names,
+        "text",
+        "utf8_ok",
+        "json_ok",
+        "top_kind",
+        *[F.col(f"_{k}") for k in ("id", "timestamp", "value")],
+        *[variant_kind(F.col(f"_{k}_schema")).alias(f"_{k}_kind") for k in ("id", "timestamp", "value")],
     )
     staged = staged.select(
         *names,
