@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowstats.functions.formatting import reading_payload
-from windowstats.operators import aggregate, ingest
+from windowstats.operators import aggregate, gaps, ingest
 from windowstats.operators.windows import window_start_of
 from windowstats.plans import tables
 from windowstats.settings import work_dir
@@ -42,6 +42,24 @@ FROM readings
 GROUP BY 1, id
 """
 
+# Reference statement of archive_sensor_gaps for DuckDB over the readings table:
+# consecutive active 10-second windows per sensor that are more than one apart.
+ARCHIVE_SENSOR_GAPS_SQL = """
+WITH active AS (
+  SELECT DISTINCT id,
+         (epoch_us(event_time) - (((epoch_us(event_time) % 10000000) + 10000000) % 10000000)) // 10000000 AS w
+  FROM readings
+), steps AS (
+  SELECT id, w, lead(w) OVER (PARTITION BY id ORDER BY w) AS next_w FROM active
+)
+SELECT id,
+       TIMESTAMP '1970-01-01' + to_microseconds((w + 1) * 10000000) AS gap_start,
+       TIMESTAMP '1970-01-01' + to_microseconds(next_w * 10000000) AS gap_end,
+       next_w - w - 1 AS missing_windows
+FROM steps
+WHERE next_w - w > 1
+"""
+
 # Reference statement of message_roundtrip: the input, with publish time filled in.
 MESSAGE_ROUNDTRIP_SQL = """
 SELECT id, event_time, value, coalesce(publish_time, event_time) AS publish_time
@@ -66,6 +84,12 @@ def archive_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def archive_sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, every run of silent 10-second payload-time windows between two
+    windows with readings: first silent window, next active window, how many."""
+    return gaps.silent_gaps(tables.readings(spark, tables_dir), time_col="event_time", key_col="id")
+
+
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and sensor: approximate 5th, 50th and 95th percentile of the values.
 
