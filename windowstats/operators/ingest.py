@@ -20,6 +20,8 @@ The checks run in this order; the first failure decides the class:
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,156 +80,117 @@ def _field_error(name: str, raw: Column, coerced: Column, kind: str) -> Column:
     return F.when(coerced.isNull(), F.concat(F.lit(f"{name}\n  "), reason))
 
 
-def classify_payloads(
-    df: DataFrame,
-    columns: list[str] | None = None,
-    payload: str = "payload",
-    naive_tz: str = "UTC",
-) -> DataFrame:
-    """Add the outcome of every validation step to each message.
+_FIELDS = ("id", "timestamp", "value")
 
-    ``columns`` names the output: any input column and any of
-    ``CLASSIFIED_COLUMNS`` (default: all of both).  Asking only for what is
-    needed lets Spark prune the scan and skip unneeded expressions.
-    ``exception_type`` is null for a valid message.  Times written without an
-    offset are read as wall-clock time in ``naive_tz``.
+
+@functools.lru_cache(maxsize=None)
+def _stages(payload: str, naive_tz: str) -> tuple[tuple[Column, ...], ...]:
+    """The columns of each parsing stage, after the input columns it keeps.
+
+    Stage by stage, so each expensive expression is evaluated once per row:
+    the optimizer does not merge a stage into the next when that would repeat
+    a costly expression.  The expressions depend only on the payload column's
+    name and ``naive_tz``, not on the input, so they are built once per
+    process; building them takes thousands of calls into the JVM.
     """
-    names = [c for c in df.columns if columns is None or c in columns or c == payload]
-    keep = [F.col(c) for c in names]
-
-    # Stage by stage, so each expensive expression is evaluated once per row.
-    staged = df.select(*keep, decode_utf8(F.col(payload)).alias("text"))
-    staged = staged.select(*names, "text", wrap_document(F.col("text")).alias("_doc"))
-    staged = staged.select(
-        *names,
-        "text",
-        F.col("text").isNotNull().alias("utf8_ok"),
-        F.coalesce(document_ok(F.col("_doc")), F.lit(False)).alias("json_ok"),
-        document_root(F.col("_doc")).alias("_root"),
-    )
-    staged = staged.select(
-        *names,
-        "text",
-        "utf8_ok",
-        "json_ok",
-        F.when(F.col("json_ok"), first_char(F.col("text"))).alias("_first"),
-        "_root",
-    )
-    staged = staged.select(
-        *names,
-        "text",
-        "utf8_ok",
-        "json_ok",
-        F.when(F.col("json_ok"), top_kind(F.col("_first"))).alias("top_kind"),
-        "_root",
-    )
-    is_object = F.col("top_kind") == "object"
-    staged = staged.select(
-        *names,
-        "text",
-        "utf8_ok",
-        "json_ok",
-        "top_kind",
-        *[F.when(is_object, field(F.col("_root"), k)).alias(f"_{k}") for k in ("id", "timestamp", "value")],
-    )
-    staged = staged.select(
-        *names,
-        "text",
-        "utf8_ok",
-        "json_ok",
-        "top_kind",
-        *[F.col(f"_{k}") for k in ("id", "timestamp", "value")],
-        *[F.schema_of_variant(F.col(f"_{k}")).alias(f"_{k}_schema") for k in ("id", "timestamp", "value")],
-    )
-    staged = staged.select(
-        *names,
-        "text",
-        "utf8_ok",
-        "json_ok",
-        "top_kind",
-        *[F.col(f"_{k}") for k in ("id", "timestamp", "value")],
-        *[variant_kind(F.col(f"_{k}_schema")).alias(f"_{k}_kind") for k in ("id", "timestamp", "value")],
+    c = F.col
+    is_object = c("top_kind") == "object"
+    fields = [c(f"_{k}") for k in _FIELDS]
+    decoded = (decode_utf8(c(payload)).alias("text"),)
+    parsed = (c("text"), wrap_document(c("text")).alias("_doc"))
+    checked = (
+        c("text"),
+        c("text").isNotNull().alias("utf8_ok"),
+        F.coalesce(document_ok(c("_doc")), F.lit(False)).alias("json_ok"),
+        document_root(c("_doc")).alias("_root"),
     )
-    staged = staged.select(
-        *names,
-        "text",
-        "utf8_ok",
-        "json_ok",
-        "top_kind",
-        *[F.when(is_object, F.col(f"_{k}").isNotNull()).alias(f"has_{k}") for k in ("id", "timestamp", "value")],
-        F.when(F.col("_timestamp").isNotNull(), F.col("_timestamp_kind") == "string").alias("ts_is_text"),
-        F.when(
-            F.col("_timestamp_kind") == "string", F.try_variant_get(F.col("_timestamp"), "$", "string")
-        ).alias("_ts_text"),
-        coerce_long(F.col("_id"), F.col("_id_kind")).alias("id"),
-        coerce_double(F.col("_value"), F.col("_value_kind")).alias("value"),
-        "_id",
-        "_value",
-    )
-    staged = staged.select(
-        *[c for c in staged.columns if c != "_ts_text"],
-        "_ts_text",
-        parse_iso_timestamp(F.col("_ts_text"), naive_tz).alias("event_time"),
+    first = (c("text"), c("utf8_ok"), c("json_ok"), F.when(c("json_ok"), first_char(c("text"))).alias("_first"), c("_root"))
+    kind = (c("text"), c("utf8_ok"), c("json_ok"), F.when(c("json_ok"), top_kind(c("_first"))).alias("top_kind"), c("_root"))
+    head = (c("text"), c("utf8_ok"), c("json_ok"), c("top_kind"))
+    extracted = (*head, *[F.when(is_object, field(c("_root"), k)).alias(f"_{k}") for k in _FIELDS])
+    schemas = (*head, *fields, *[F.schema_of_variant(c(f"_{k}")).alias(f"_{k}_schema") for k in _FIELDS])
+    kinds = (*head, *fields, *[variant_kind(c(f"_{k}_schema")).alias(f"_{k}_kind") for k in _FIELDS])
+    coerced = (
+        *head,
+        *[F.when(is_object, c(f"_{k}").isNotNull()).alias(f"has_{k}") for k in _FIELDS],
+        F.when(c("_timestamp").isNotNull(), c("_timestamp_kind") == "string").alias("ts_is_text"),
+        F.when(c("_timestamp_kind") == "string", F.try_variant_get(c("_timestamp"), "$", "string")).alias("_ts_text"),
+        coerce_long(c("_id"), c("_id_kind")).alias("id"),
+        coerce_double(c("_value"), c("_value_kind")).alias("value"),
+        c("_id"),
+        c("_value"),
     )
+    carried = (*head, *[c(f"has_{k}") for k in _FIELDS], c("ts_is_text"), c("_ts_text"), c("id"), c("value"), c("_id"), c("_value"))
+    timed = (*carried, parse_iso_timestamp(c("_ts_text"), naive_tz).alias("event_time"))
 
     exception_type = (
-        F.when(~F.col("utf8_ok"), F.lit("UnicodeDecodeError"))
-        .when(~F.col("json_ok"), F.lit("JSONDecodeError"))
+        F.when(~c("utf8_ok"), F.lit("UnicodeDecodeError"))
+        .when(~c("json_ok"), F.lit("JSONDecodeError"))
         .when(~is_object, F.lit("TypeError"))
-        .when(~F.col("has_id") | ~F.col("has_timestamp"), F.lit("KeyError"))
-        .when(~F.col("ts_is_text"), F.lit("TypeError"))
-        .when(F.col("event_time").isNull(), F.lit("ValueError"))
-        .when(~F.col("has_value"), F.lit("KeyError"))
-        .when(F.col("id").isNull() | F.col("value").isNull(), F.lit("ValidationError"))
+        .when(~c("has_id") | ~c("has_timestamp"), F.lit("KeyError"))
+        .when(~c("ts_is_text"), F.lit("TypeError"))
+        .when(c("event_time").isNull(), F.lit("ValueError"))
+        .when(~c("has_value"), F.lit("KeyError"))
+        .when(c("id").isNull() | c("value").isNull(), F.lit("ValidationError"))
     )
-    id_error = _field_error("id", F.col("_id"), F.col("id"), "integer")
-    value_error = _field_error("value", F.col("_value"), F.col("value"), "float")
+    id_error = _field_error("id", c("_id"), c("id"), "integer")
+    value_error = _field_error("value", c("_value"), c("value"), "float")
     errors = F.when(id_error.isNotNull() & value_error.isNotNull(), F.lit("2 validation errors")).otherwise(
         F.lit("1 validation error")
     )
-    stripped = F.regexp_replace(F.col("text"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    stripped = F.regexp_replace(c("text"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     exception_message = (
-        F.when(~F.col("utf8_ok"), F.lit("'utf-8' codec can't decode the payload: invalid byte sequence"))
+        F.when(~c("utf8_ok"), F.lit("'utf-8' codec can't decode the payload: invalid byte sequence"))
         .when(
-            ~F.col("json_ok"),
-            F.when(F.col("text").startswith("\ufeff"), F.lit("Unexpected UTF-8 BOM (decode using utf-8-sig)"))
+            ~c("json_ok"),
+            F.when(c("text").startswith("\ufeff"), F.lit("Unexpected UTF-8 BOM (decode using utf-8-sig)"))
             .when(stripped == "", F.lit("Expecting value: line 1 column 1 (char 0)"))
             .otherwise(F.lit("payload is not exactly one JSON document")),
         )
-        .when(~is_object, _by_kind(F.col("top_kind"), _NOT_SUBSCRIPTABLE))
-        .when(~F.col("has_id"), F.lit("'id'"))
-        .when(~F.col("has_timestamp"), F.lit("'timestamp'"))
-        .when(~F.col("ts_is_text"), F.lit("fromisoformat: argument must be str"))
+        .when(~is_object, _by_kind(c("top_kind"), _NOT_SUBSCRIPTABLE))
+        .when(~c("has_id"), F.lit("'id'"))
+        .when(~c("has_timestamp"), F.lit("'timestamp'"))
+        .when(~c("ts_is_text"), F.lit("fromisoformat: argument must be str"))
         .when(
-            F.col("event_time").isNull(),
-            F.concat(F.lit("Invalid isoformat string: '"), F.col("_ts_text"), F.lit("'")),
+            c("event_time").isNull(),
+            F.concat(F.lit("Invalid isoformat string: '"), c("_ts_text"), F.lit("'")),
         )
-        .when(~F.col("has_value"), F.lit("'value'"))
+        .when(~c("has_value"), F.lit("'value'"))
         .when(
-            F.col("id").isNull() | F.col("value").isNull(),
+            c("id").isNull() | c("value").isNull(),
             F.concat_ws("\n", F.concat(errors, F.lit(" for InputElement")), id_error, value_error),
         )
     )
-    out_cols = columns or [c for c in df.columns] + CLASSIFIED_COLUMNS
-    classified = staged.select(
-        *names,
-        "utf8_ok",
-        "text",
-        "json_ok",
-        "top_kind",
-        "has_id",
-        "has_timestamp",
-        "has_value",
-        "ts_is_text",
-        "event_time",
-        "id",
-        "value",
+    outcome = (
+        *[c(name) for name in CLASSIFIED_COLUMNS[:-2]],
         exception_type.alias("exception_type"),
         exception_message.alias("exception_message"),
     )
+    return decoded, parsed, checked, first, kind, extracted, schemas, kinds, coerced, timed, outcome
+
+
+def classify_payloads(
+    df: DataFrame,
+    columns: list[str] | None = None,
+    payload: str = "payload",
+    naive_tz: str = "UTC",
+) -> DataFrame:
+    """Add the outcome of every validation step to each message.
+
+    ``columns`` names the output: any input column and any of
+    ``CLASSIFIED_COLUMNS`` (default: all of both).  Asking only for what is
+    needed lets Spark prune the scan and skip unneeded expressions.
+    ``exception_type`` is null for a valid message.  Times written without an
+    offset are read as wall-clock time in ``naive_tz``.
+    """
+    names = [c for c in df.columns if columns is None or c in columns or c == payload]
+    staged = df
+    for stage in _stages(payload, naive_tz):
+        staged = staged.select(*names, *stage)
+    out_cols = columns or [c for c in df.columns] + CLASSIFIED_COLUMNS
     # Generate is a barrier for filter push-down: without it the optimizer
     # copies the whole parse into every later filter on these columns.
-    return classified.select(F.inline(F.array(F.struct(*out_cols))))
+    return staged.select(F.inline(F.array(F.struct(*out_cols))))
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
