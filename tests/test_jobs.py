@@ -24,6 +24,7 @@ def con(sf01):
         (archive.archive_window_stats, archive.ARCHIVE_WINDOW_STATS_SQL),
         (archive.archive_daily_summary, archive.ARCHIVE_DAILY_SUMMARY_SQL),
         (archive.archive_sensor_gaps, archive.ARCHIVE_SENSOR_GAPS_SQL),
+        (archive.archive_value_outliers, archive.ARCHIVE_VALUE_OUTLIERS_SQL),
         (archive.message_roundtrip, archive.MESSAGE_ROUNDTRIP_SQL),
         (monitoring.redelivery_audit, monitoring.REDELIVERY_AUDIT_SQL),
         (validation.batch_scan_messages, validation.BATCH_SCAN_MESSAGES_SQL),

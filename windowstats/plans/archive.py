@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowstats.functions.formatting import reading_payload
-from windowstats.operators import aggregate, gaps, ingest
+from windowstats.operators import aggregate, gaps, ingest, quality
 from windowstats.operators.windows import window_start_of
 from windowstats.plans import tables
 from windowstats.settings import work_dir
@@ -60,6 +60,27 @@ FROM steps
 WHERE next_w - w > 1
 """
 
+# Reference statement of archive_value_outliers for DuckDB over the readings table:
+# finite readings more than 4 sample standard deviations from their sensor's
+# mean of the same UTC day.
+ARCHIVE_VALUE_OUTLIERS_SQL = """
+WITH r AS (
+  SELECT id, event_time, value,
+         event_time - to_microseconds(((epoch_us(event_time) % 86400000000) + 86400000000) % 86400000000)
+           AS period_start
+  FROM readings
+  WHERE isfinite(value)
+), s AS (
+  SELECT id, period_start, avg(value) AS mean, stddev_samp(value) AS stddev
+  FROM r GROUP BY id, period_start
+  HAVING stddev_samp(value) > 0
+)
+SELECT r.id, r.period_start, r.event_time, r.value, s.mean, s.stddev,
+       (r.value - s.mean) / s.stddev AS z
+FROM r JOIN s USING (id, period_start)
+WHERE abs((r.value - s.mean) / s.stddev) > 4
+"""
+
 # Reference statement of message_roundtrip: the input, with publish time filled in.
 MESSAGE_ROUNDTRIP_SQL = """
 SELECT id, event_time, value, coalesce(publish_time, event_time) AS publish_time
@@ -90,6 +111,12 @@ def archive_sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.silent_gaps(tables.readings(spark, tables_dir), time_col="event_time", key_col="id")
 
 
+def archive_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finite readings more than four standard deviations from their sensor's
+    mean of the same UTC payload-time day, to flag implausible values."""
+    return quality.value_outliers(tables.readings(spark, tables_dir), time_col="event_time", key_col="id")
+
+
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and sensor: approximate 5th, 50th and 95th percentile of the values.
 
