@@ -148,6 +148,58 @@ def start_window_stats(
     return WindowStatsQueries(summaries, dead)
 
 
+def gateway_health(
+    messages: DataFrame, size: str = "1 minute", lateness: str = "0 seconds"
+) -> DataFrame:
+    """Per publishing gateway (the ``origin`` attribute) and window of publish
+    time: messages, valid readings and dead letters, with a watermark.
+
+    Every message counts, valid or not, so the watermark follows all traffic.
+    In append mode each window is emitted once, after the watermark passes
+    its end; messages that arrive later for a closed window are dropped.
+    """
+    classified = ingest.classify_payloads(messages, ["publish_time", "attributes", "exception_type"])
+    valid = F.col("exception_type").isNull()
+    return (
+        classified.withWatermark("publish_time", lateness)
+        .groupBy(
+            F.try_element_at("attributes", F.lit("origin")).alias("origin"),
+            F.window("publish_time", size).alias("window"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(valid).alias("valid"),
+            F.count_if(~valid).alias("dead"),
+        )
+        .select(
+            "origin",
+            F.col("window.start").alias("minute_start"),
+            F.col("window.end").alias("minute_end"),
+            "messages",
+            "valid",
+            "dead",
+        )
+    )
+
+
+def start_gateway_health(
+    messages: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    size: str = "1 minute",
+    lateness: str = "0 seconds",
+) -> StreamingQuery:
+    """Append each closed window of ``gateway_health`` to a Parquet table."""
+    return (
+        gateway_health(messages, size, lateness)
+        .writeStream.format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .start()
+    )
+
+
 def start_accumulating_stats(
     messages: DataFrame,
     out_dir: str,
