@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rules import classify
+from tests.rules import EPOCH, classify, parse_time
+from windowstats.functions.timestamps import parse_iso_timestamp
 from windowstats.operators import ingest
 
 BASE = '{"id":1,"timestamp":"2024-01-01T00:00:01","value":1}'
@@ -175,3 +176,56 @@ def test_routes_cover_every_message_once(spark, sf01):
     assert routes.select("seq").distinct().count() == messages.count()
     assert ingest.parse_messages(messages).count() == counts["valid"]
     assert ingest.dead_letters(messages).count() == counts["dead"]
+
+
+TIMESTAMP_FORMS = [
+    "2024-01-01",
+    "2024-01-01T12:30",
+    "2024-01-01 12:30",
+    "2024-01-01T12:30Z",
+    "2024-01-01T12:30:45",
+    "2024-01-01T12:30:45Z",
+    "2024-01-01T12:30:45.5",
+    "2024-01-01T12:30:45.123",
+    "2024-01-01T12:30:45.123456",
+    "2024-01-01T12:30:45.1234567",
+    "2024-01-01T12:30:45.123456789",
+    "2024-01-01T12:30:45.123456789+05:30",
+    "2024-01-01T12:30+05:30",
+    "2024-01-01T12:30:45-00:00",
+    "2024-01-01T12:30:45+23:59",
+    "2024-01-01T12:30:45-23:59",
+    "2024-01-01T12:30:45+24:00",
+    "2024-01-01T12:30:45+05:60",
+    "2024-01-01T12:30:45+0530",
+    "2024-01-01T12:30:45z",
+    "2024-01-01T24:00:00",
+    "2024-01-01T23:59:60",
+    "2024-02-29T00:00:00",
+    "2023-02-29T00:00:00",
+    "1969-12-31T23:59:59.999999",
+    "1900-03-01T00:00:00+01:00",
+    "0001-01-01T12:00:00",
+    "0000-01-01T00:00:00",
+    "9999-12-31T23:59:59.999999",
+    "2024-01-01T",
+    "2024-01-01T12",
+    "2024-01-01T12:30:45.",
+    " 2024-01-01",
+    "2024-01-01 ",
+    "",
+]
+
+
+@pytest.mark.parametrize("naive_offset", [0, 60])
+def test_timestamp_forms_match_the_rules(spark, naive_offset):
+    naive_tz = "+00:00" if naive_offset == 0 else "+01:00"
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TIMESTAMP_FORMS)], "i int, t string")
+    got = {
+        r.i: r.us
+        for r in df.select("i", F.unix_micros(parse_iso_timestamp(F.col("t"), naive_tz)).alias("us")).collect()
+    }
+    for i, text in enumerate(TIMESTAMP_FORMS):
+        instant = parse_time(text, naive_offset)
+        expected = None if instant is None else (instant - EPOCH) // timedelta(microseconds=1)
+        assert got[i] == expected, text
