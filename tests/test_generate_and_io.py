@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from windowstats.operators import ingest
-from windowstats.operators.generate import generate_readings
+from windowstats.operators.generate import generate_readings, readings_at
+from windowstats.plans import traffic
 from windowstats.sources.messages import lines_as_messages, read_landed_lines, read_messages
 from windowstats.sources.sinks import write_messages
 
@@ -31,6 +32,40 @@ def test_generation_does_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_positions_give_the_same_traffic_as_a_range(spark):
+    expected = {r.seq: r for r in generate_readings(spark, 300, seed=5).collect()}
+    # Positions out of order, split over many partitions, with a repeat and a null.
+    positions = spark.createDataFrame([(n,) for n in reversed(range(300))] + [(17,), (None,)], "seq long")
+    got = readings_at(positions.repartition(7), "seq", seed=5).collect()
+    assert len(got) == 302
+    for row in got:
+        if row.seq is None:
+            assert row.event_time is None and row.publish_time is None
+        else:
+            assert row == expected[row.seq]
+    assert sum(1 for row in got if row.seq == 17) == 2
+
+
+def test_traffic_has_one_reading_per_message_row(spark, sf01):
+    messages = spark.read.parquet(f"{sf01}/messages.parquet")
+    readings = traffic.generate_readings(spark, sf01, seed=9)
+    assert readings.columns == ["seq", "id", "event_time", "value", "publish_time"]
+    assert readings.count() == messages.count()
+    assert readings.select("seq").exceptAll(messages.select("seq")).count() == 0
+    assert messages.select("seq").exceptAll(readings.select("seq")).count() == 0
+    stats = readings.select(
+        F.min("id").alias("lo"), F.max("id").alias("hi"),
+        F.avg(F.col("value") - F.col("id")).alias("mean"),
+        F.stddev(F.col("value") - F.col("id")).alias("sd"),
+        F.count_if(F.col("event_time") != F.col("publish_time")).alias("apart"),
+    ).collect()[0]
+    assert (stats.lo, stats.hi, stats.apart) == (0, 9, 0)
+    assert abs(stats.mean) < 0.02 and abs(stats.sd - 0.5) < 0.02
+    # Same table, same seed: the same traffic row for row.
+    again = traffic.generate_readings(spark, sf01, seed=9)
+    assert again.exceptAll(readings).count() == 0
+
+
 def test_generated_readings_survive_write_and_parse(spark, scratch):
     readings = generate_readings(spark, 3000, seed=11)
     write_messages(readings, f"{scratch}/messages", origin="generator")

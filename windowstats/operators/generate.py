@@ -25,19 +25,23 @@ def uniform(position: Column, seed: int, stream: int) -> Column:
     return (bits.cast("double") + F.lit(1.0)) / F.lit(float(_MANTISSA))
 
 
-def generate_readings(
-    spark: SparkSession,
-    rows: int,
+def readings_at(
+    positions: DataFrame,
+    position_col: str = "seq",
     seed: int = 42,
     start: datetime = datetime(2026, 2, 2, tzinfo=timezone.utc),
     interval_ms: int = 100,
     keys: int = 10,
     sigma: float = 0.5,
-    partitions: int | None = None,
 ) -> DataFrame:
-    """``rows`` readings (seq, id, event_time, value, publish_time), one per interval."""
-    positions = spark.range(0, rows, 1, partitions)
-    pos = F.col("id")
+    """One reading (seq, id, event_time, value, publish_time) per row of ``positions``.
+
+    Row ``n`` of the traffic is sent ``n * interval_ms`` after ``start``; its
+    key and value depend only on (seed, n).  Each row keeps its own position
+    as ``seq``, so repeated positions give repeated readings and a null
+    position gives a reading without a time.  No row is shuffled.
+    """
+    pos = F.col(position_col).cast("long")
     key = F.floor(uniform(pos, seed, 0) * F.lit(keys)).cast("long")
     normal = F.sqrt(F.lit(-2.0) * F.log(uniform(pos, seed, 1))) * F.cos(
         F.lit(2 * math.pi) * uniform(pos, seed, 2)
@@ -51,3 +55,18 @@ def generate_readings(
         (key.cast("double") + F.lit(sigma) * normal).alias("value"),
         event_time.alias("publish_time"),
     )
+
+
+def generate_readings(
+    spark: SparkSession,
+    rows: int,
+    seed: int = 42,
+    start: datetime = datetime(2026, 2, 2, tzinfo=timezone.utc),
+    interval_ms: int = 100,
+    keys: int = 10,
+    sigma: float = 0.5,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``rows`` readings (seq, id, event_time, value, publish_time), one per interval."""
+    positions = spark.range(0, rows, 1, partitions)
+    return readings_at(positions, "id", seed, start, interval_ms, keys, sigma)
