@@ -21,7 +21,7 @@ from windowstats.sources.sinks import write_messages
 DAY = 86_400 * 1_000_000
 QUANTILE_ACCURACY = 10_000
 
-# Reference statement of archive_window_stats for DuckDB over the readings table.
+# The result of archive_window_stats stated in SQL for DuckDB over the readings table.
 ARCHIVE_WINDOW_STATS_SQL = """
 SELECT event_time - to_microseconds(((epoch_us(event_time) % 10000000) + 10000000) % 10000000) AS window_start,
        event_time - to_microseconds(((epoch_us(event_time) % 10000000) + 10000000) % 10000000)
@@ -32,7 +32,7 @@ FROM readings
 GROUP BY 1, 2, id
 """
 
-# Reference statement of archive_daily_summary for DuckDB over the readings table.
+# The result of archive_daily_summary stated in SQL for DuckDB over the readings table.
 ARCHIVE_DAILY_SUMMARY_SQL = """
 SELECT event_time - to_microseconds(((epoch_us(event_time) % 86400000000) + 86400000000) % 86400000000)
          AS window_start,
@@ -42,7 +42,7 @@ FROM readings
 GROUP BY 1, id
 """
 
-# Reference statement of archive_sensor_gaps for DuckDB over the readings table:
+# The result of archive_sensor_gaps stated in SQL for DuckDB over the readings table:
 # consecutive active 10-second windows per sensor that are more than one apart.
 ARCHIVE_SENSOR_GAPS_SQL = """
 WITH active AS (
@@ -60,7 +60,7 @@ FROM steps
 WHERE next_w - w > 1
 """
 
-# Reference statement of archive_value_outliers for DuckDB over the readings table:
+# The result of archive_value_outliers stated in SQL for DuckDB over the readings table:
 # finite readings more than 4 sample standard deviations from their sensor's
 # mean of the same UTC day.
 ARCHIVE_VALUE_OUTLIERS_SQL = """
@@ -81,7 +81,7 @@ FROM r JOIN s USING (id, period_start)
 WHERE abs((r.value - s.mean) / s.stddev) > 4
 """
 
-# Reference statement of message_roundtrip: the input, with publish time filled in.
+# The result of message_roundtrip stated in SQL: the input, with publish time filled in.
 MESSAGE_ROUNDTRIP_SQL = """
 SELECT id, event_time, value, coalesce(publish_time, event_time) AS publish_time
 FROM readings

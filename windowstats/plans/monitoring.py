@@ -24,7 +24,7 @@ WINDOW = 10 * SECOND
 QUANTILE_ACCURACY = 10_000
 
 
-# Reference statement of redelivery_audit for DuckDB over the messages table.
+# The result of redelivery_audit stated in SQL for DuckDB over the messages table.
 REDELIVERY_AUDIT_SQL = """
 SELECT message_id, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
        min(publish_time) AS publish_time, count(DISTINCT payload) = 1 AS same_payload,

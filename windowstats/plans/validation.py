@@ -16,7 +16,7 @@ from windowstats.plans import tables
 from windowstats.sources.messages import SCAN_COLUMNS
 
 
-# Reference statement of batch_scan_messages for DuckDB over the messages table.
+# The result of batch_scan_messages stated in SQL for DuckDB over the messages table.
 BATCH_SCAN_MESSAGES_SQL = """
 SELECT seq, message_id, publish_time, payload, attributes, delivery_attempt FROM messages
 """

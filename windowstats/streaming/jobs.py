@@ -3,7 +3,7 @@
 The operators are the batch ones; streaming adds the watermark, the output
 mode and sinks that survive restarts:
 
-* ``start_window_stats`` is the whole pipeline as two queries over one
+* ``start_window_stats`` is the whole job as two queries over one
   source.  Dead letters go straight to a Parquet sink (stateless, each bad
   message written as it arrives).  Group summaries are a watermarked windowed
   aggregation; in append mode each window is emitted once, when the
