@@ -34,7 +34,11 @@ def running_max_before(
 
     ``order_col`` must be a unique, non-null integer; the first row gets null.
     Nulls in ``value_col`` are ignored, as ``max`` ignores them.
+    ``block_rows`` must be at least 2: each level divides the span of block
+    numbers by it, which is what ends the recursion.
     """
+    if block_rows < 2:
+        raise ValueError("block_rows must be at least 2")
     blk, inb, bmax, carry = (f"_{name}{_level}" for name in ("block", "in_block", "block_max", "carry"))
     # Floor division in integer arithmetic, exact for any long (also below zero).
     position = f"CAST(`{order_col}` AS BIGINT)"
