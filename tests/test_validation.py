@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -229,3 +230,43 @@ def test_timestamp_forms_match_the_rules(spark, naive_offset):
         instant = parse_time(text, naive_offset)
         expected = None if instant is None else (instant - EPOCH) // timedelta(microseconds=1)
         assert got[i] == expected, text
+
+
+def _random_timestamp_text(rng):
+    """A timestamp-like text whose parts range beyond their valid values."""
+    year = rng.choice(["0000", "999", "10000"]) if rng.random() < 0.05 else f"{rng.randint(1000, 9998):04d}"
+    text = f"{year}-{rng.randint(0, 13):02d}-{rng.choice([rng.randint(1, 28), rng.randint(0, 32)]):02d}"
+    if rng.random() < 0.85:
+        text += rng.choice("T T ") + f"{rng.choice([rng.randint(0, 23), rng.randint(0, 25)]):02d}:{rng.randint(0, 61):02d}"
+        if rng.random() < 0.7:
+            text += f":{rng.randint(0, 61):02d}"
+            if rng.random() < 0.5:
+                text += "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 10)))
+    offset = rng.random()
+    if offset < 0.3:
+        text += rng.choice(["Z", "z"])
+    elif offset < 0.6:
+        hours, minutes = rng.choice([rng.randint(0, 23), rng.randint(0, 25)]), rng.randint(0, 61)
+        text += rng.choice("+-") + rng.choice([f"{hours:02d}:{minutes:02d}", f"{hours:02d}{minutes:02d}", f"{hours:02d}"])
+    if rng.random() < 0.03:
+        text = rng.choice([" " + text, text + " ", text + "x"])
+    return text
+
+
+@pytest.mark.parametrize("naive_offset", [0, 60])
+def test_random_timestamp_texts_match_the_rules(spark, naive_offset):
+    rng = random.Random(20240101 + naive_offset)
+    texts = [_random_timestamp_text(rng) for _ in range(3000)]
+    naive_tz = "+00:00" if naive_offset == 0 else "+01:00"
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {
+        r.i: r.us
+        for r in df.select("i", F.unix_micros(parse_iso_timestamp(F.col("t"), naive_tz)).alias("us")).collect()
+    }
+    accepted = 0
+    for i, text in enumerate(texts):
+        instant = parse_time(text, naive_offset)
+        expected = None if instant is None else (instant - EPOCH) // timedelta(microseconds=1)
+        accepted += expected is not None
+        assert got[i] == expected, text
+    assert 300 < accepted < 2700
