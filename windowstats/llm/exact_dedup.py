@@ -1,8 +1,9 @@
 """Exact duplicates: documents whose texts are byte for byte the same.
 
-Rows are grouped by a 128-bit content hash.  Only hashes and ids are shuffled
-for that; then the texts behind every repeated hash are compared themselves,
-so two different texts that share a hash stay apart.
+Rows are grouped by a 128-bit content hash and, within it, by the text itself,
+so two different texts that share a hash stay apart.  Copies are combined
+before the shuffle, so a text that fills a third of the table costs no more
+than any other.  Rows are then joined with their group on the hash alone.
 
 Defined results: a null text counts as the empty text.  An empty table gives
 an empty result.  Ids are meant to be unique; rows that repeat both an id and
@@ -37,23 +38,19 @@ def exact_duplicates(
     read = texts(docs, id_col, text_col)
     hashed = read.select("doc_id", "text", hash_of(F.col("text")).alias("hash"))
     rows = read.select("doc_id", F.sha2("text", 256).alias("text_sha256"), hash_of(F.col("text")).alias("hash"))
-    groups = rows.groupBy("hash").agg(chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    result = rows.join(groups, "hash")
-
-    repeated = groups.filter("group_size > 1").select("hash")
-    contents = hashed.join(repeated, "hash", "left_semi").groupBy("hash", "text").agg(
-        chosen("doc_id").alias("own_keep"), F.count("*").alias("own_size")
+    contents = hashed.groupBy("hash", "text").agg(chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = checkpointed(
+        contents.groupBy("hash").agg(
+            chosen("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.count("*").alias("contents")
+        )
     )
-    shared = contents.groupBy("hash").agg(F.count("*").alias("contents")).filter("contents > 1").select("hash")
-    shared = checkpointed(shared)
+    alone, shared = groups.filter("contents = 1").drop("contents"), groups.filter("contents > 1").select("hash")
+    result = rows.join(alone, "hash")
     if not shared.isEmpty():
-        apart = hashed.join(shared, "hash", "left_semi").groupBy("hash", "text").agg(
-            chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-        )
-        own = hashed.join(apart, ["hash", "text"]).select(
-            "doc_id", F.sha2("text", 256).alias("text_sha256"), "hash", "keep_id", "group_size"
+        own = hashed.join(contents.join(shared, "hash", "left_semi"), ["hash", "text"]).select(
+            "hash", "doc_id", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"
         )
-        result = result.join(shared, "hash", "left_anti").unionByName(own)
+        result = result.unionByName(own)
     return result.select(
         "doc_id", "keep_id", "group_size", F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"), "text_sha256"
     )
