@@ -223,7 +223,7 @@ def repeated_runs(read: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, c
     ``read`` has the columns ``id``, ``content`` and ``data`` of ``_rows``.
     """
     found = checkpointed(map_rows(read, partial(_segments, length, anchor), SEGMENT))
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    again = checkpointed(found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"))
     shared = checkpointed(found.join(again, "anchor", "left_semi"))
 
     kind = ["anchor", "whole"]
