@@ -65,13 +65,21 @@ def ranked(grams: np.ndarray, size: int) -> np.ndarray:
 
 
 def _count(batches: Iterator[dict]) -> Iterator[dict]:
+    """Counts by language, given out whenever about a million n-grams have gathered."""
+    held: dict[str, list[np.ndarray]] = {}
+
+    def counts(language: str) -> dict:
+        values, n = counted(np.sort(np.concatenate(held.pop(language))))
+        return {"lang": [language] * len(values), "gram": values, "n": n}
+
     for batch in batches:
-        by_language: dict[str, list[np.ndarray]] = {}
         for text, language in zip(batch["text"], batch["lang"]):
-            by_language.setdefault(language, []).append(ngrams(text))
-        for language, grams in by_language.items():
-            values, counts = counted(np.sort(np.concatenate(grams)))
-            yield {"lang": [language] * len(values), "gram": values, "n": counts}
+            own = held.setdefault(language, [])
+            own.append(ngrams(text))
+            if len(own) % 50 == 0 and sum(map(len, own)) > 1_000_000 or len(own[-1]) > 1_000_000:
+                yield counts(language)
+    for language in list(held):
+        yield counts(language)
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
