@@ -20,8 +20,10 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain
 from urllib.parse import urlsplit
 
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,35 +134,36 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def article_text(lines: list[tuple[str, int]], neighbour: list[str]) -> str:
-    """What is left of a page, given the lines outside the neighbour's article."""
+def frame(lines: list[tuple[str, int]]) -> list[int]:
+    """Hashes of a page's lines outside its article."""
+    return [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text, kind in lines if kind != ARTICLE]
+
+
+def article_text(lines: list[tuple[str, int]], neighbour: list[int]) -> str:
+    """What is left of a page, given the frame of its neighbour."""
     outside = [i for i, (_, kind) in enumerate(lines) if kind != ARTICLE]
-    shared = {outside[i] for i in shared_lines([lines[i][0] for i in outside], neighbour)}
-    has_article = any(kind == ARTICLE for _, kind in lines)
-    wanted = ARTICLE if has_article else OPEN
+    shared = {outside[i] for i in shared_lines(frame(lines), neighbour)}
+    wanted = ARTICLE if len(outside) < len(lines) else OPEN
     return "\n\n".join(text for i, (text, kind) in enumerate(lines) if kind == wanted and i not in shared)
 
 
-PAGE = "page_id long, url string, host string, path string, texts array<string>, kinds array<int>"
+FRAME_ROW = "page_id long, content long, host string, path string, frame array<long>"
 
 
-def _parse(batches: Iterator[dict]) -> Iterator[dict]:
+def _frames(batches: Iterator[dict]) -> Iterator[dict]:
     for batch in batches:
-        for start in range(0, len(batch["url"]), 500):
-            part = slice(start, start + 500)
-            lines = [page_lines(html) for html in batch["html"][part]]
-            places = []
-            for url in batch["url"][part]:
-                try:
-                    found = urlsplit(url or "")
-                    places.append((found.netloc.lower(), found.path))
-                except ValueError:
-                    places.append(("", url))
-            yield {
-                "page_id": batch["page_id"][part], "url": batch["url"][part],
-                "host": [host for host, _ in places], "path": [path for _, path in places],
-                "texts": [[text for text, _ in page] for page in lines], "kinds": [[kind for _, kind in page] for page in lines],
-            }
+        places = []
+        for url in batch["url"]:
+            try:
+                found = urlsplit(url or "")
+                places.append((found.netloc.lower(), found.path))
+            except ValueError:
+                places.append(("", url))
+        yield {
+            "page_id": batch["page_id"], "content": batch["content"],
+            "host": [host for host, _ in places], "path": [path for _, path in places],
+            "frame": [frame(page_lines(html)) for html in batch["html"]],
+        }
 
 
 def _pages(batches: Iterator[dict]) -> Iterator[dict]:
@@ -169,10 +172,6 @@ def _pages(batches: Iterator[dict]) -> Iterator[dict]:
             yield dict(zip(batch, values))
 
 
-def _outside(page: dict) -> list[str]:
-    return [text for text, kind in zip(page["texts"], page["kinds"]) if kind != ARTICLE]
-
-
 def _edges(batches: Iterator[dict]) -> Iterator[dict]:
     """The first and last page of a partition."""
     first = last = None
@@ -180,48 +179,57 @@ def _edges(batches: Iterator[dict]) -> Iterator[dict]:
         first, last = first or page, page
     for is_last, page in ((False, first), (True, last)):
         if page:
-            yield {
-                "part": [TaskContext.get().partitionId()], "is_last": [is_last], "host": [page["host"]], "path": [page["path"]],
-                "texts": [_outside(page)], "kinds": [[OPEN] * len(_outside(page))],
-            }
+            yield {name: [value] for name, value in page.items()} | {"part": [TaskContext.get().partitionId()], "is_last": [is_last]}
 
 
-def _nearest(page: dict, candidates: list[dict | None]) -> list[str]:
-    """Lines outside the article of the neighbour on the same host with the most alike path."""
+def _nearest(page: dict, candidates: list[dict | None]) -> list[int]:
+    """Frame of the neighbour on the same host with the most alike path."""
     same = [c for c in candidates if c and c["host"] == page["host"]]
-    return _outside(max(same, key=lambda c: len(os.path.commonprefix([c["path"], page["path"]])))) if same else []
+    return max(same, key=lambda c: len(os.path.commonprefix([c["path"], page["path"]])))["frame"] if same else []
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every page."""
-    read = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    parsed = map_rows(read, _parse, PAGE)
-    # Sorted by range, so that a host with very many pages spreads over many tasks.
-    order = ["host", "path", "page_id"]
-    ordered = checkpointed(parsed.repartitionByRange(*order).sortWithinPartitions(*order))
-    edge = "part int, is_last boolean, host string, path string, texts array<string>, kinds array<int>"
-    edges = [row.asDict() for row in map_rows(ordered, _edges, edge).collect()]  # two pages of each partition
+def neighbour_frames(read: DataFrame) -> DataFrame:
+    """For each page, by ``page_id`` and ``content``, the frame of its neighbour.
+
+    Pages are sorted by range, so that a host with very many pages spreads over
+    many tasks; only hashes are sorted.
+    """
+    order = ["host", "path", "page_id", "content"]
+    frames = checkpointed(map_rows(read, _frames, FRAME_ROW))
+    ordered = checkpointed(frames.repartitionByRange(*order).sortWithinPartitions(*order))
+    edges = [row.asDict() for row in map_rows(ordered, _edges, f"{FRAME_ROW}, part int, is_last boolean").collect()]
     before = {row["part"]: row for row in edges if row["is_last"]}
     after = {row["part"]: row for row in edges if not row["is_last"]}
 
-    def compare(batches: Iterator[dict]) -> Iterator[dict]:
+    def pair(batches: Iterator[dict]) -> Iterator[dict]:
         part = TaskContext.get().partitionId()
         previous = before.get(max((p for p in before if p < part), default=None))
         following = after.get(min((p for p in after if p > part), default=None))
         page = None
-        for coming in _pages(batches):
+        for coming in chain(_pages(batches), [following]):
             if page:
-                yield result(page, previous, coming)
+                yield {"page_id": [page["page_id"]], "content": [page["content"]], "neighbour": [_nearest(page, [previous, coming])]}
                 previous = page
             page = coming
-        if page:
-            yield result(page, previous, following)
 
-    def result(page: dict, previous: dict | None, following: dict | None) -> dict:
-        text = article_text(list(zip(page["texts"], page["kinds"])), _nearest(page, [previous, following]))
-        return {"page_id": [page["page_id"]], "url": [page["url"]], "text": [text]}
+    return map_rows(ordered, pair, "page_id long, content long, neighbour array<long>").dropDuplicates(["page_id", "content"])
+
+
+def _compare(batches: Iterator[dict]) -> Iterator[dict]:
+    for batch in batches:
+        found = [article_text(page_lines(html), neighbour or []) for html, neighbour in zip(batch["html"], batch["neighbour"])]
+        yield {"page_id": batch["page_id"], "url": batch["url"], "text": found}
 
-    return map_rows(ordered, compare, "page_id long, url string, text string")
+
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``page_id``, ``url`` and main ``text`` of every page."""
+    html = F.coalesce(F.col(html_col), F.lit(""))
+    read = pages.select(
+        F.col(id_col).alias("page_id"), F.xxhash64(F.col(url_col), html).alias("content"), F.col(url_col).alias("url"), html.alias("html")
+    )
+    found = neighbour_frames(read).withColumnsRenamed({"page_id": "own_id", "content": "own_content"})
+    same = F.col("page_id").eqNullSafe(F.col("own_id")) & (F.col("content") == F.col("own_content"))
+    return map_rows(read.join(found, same, "left").select("page_id", "url", "html", "neighbour"), _compare, "page_id long, url string, text string")
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
