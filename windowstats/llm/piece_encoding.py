@@ -15,8 +15,10 @@ Models with symbols of their own (user-defined) are refused.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -28,6 +30,9 @@ from windowstats.llm.batches import map_rows, texts
 from windowstats.plans.tables import table
 
 SPACE_SIGN = "▁".encode()
+#: A word with the signs before it.  Most vocabularies have no piece that reaches into the next one.
+CHUNK = re.compile("▁*[^▁]+|▁+")
+KNOWN_CHUNKS = 300_000
 USER_DEFINED = 4
 
 
@@ -84,6 +89,8 @@ class PieceEncoder:
         self.whole = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.lengths = np.array([1 if p.type == 6 else len(p.piece.encode()) for p in proto.pieces], np.int64)
         self.unknown = self.whole.unk_id()
+        self.by_chunks = not any("▁" in p.piece.lstrip("▁") for p in proto.pieces)
+        self.known: dict[str, list[int]] = {}
         plain = proto.normalizer_spec
         plain.precompiled_charsmap = b""
         plain.add_dummy_prefix = plain.remove_extra_whitespaces = plain.escape_whitespaces = False
@@ -129,10 +136,25 @@ class PieceEncoder:
         source = np.repeat([p for _, p in written] + [end], [len(b) for b, _ in written] + [1])
         return b"".join(b for b, _ in written).decode(), source
 
+    def segment(self, normal: str) -> list[int]:
+        """Ids of a normalised text; chunks met before are looked up."""
+        if not self.by_chunks:
+            return self.segmenter.encode(normal)
+        if len(self.known) > KNOWN_CHUNKS:
+            self.known.clear()
+        chunks = CHUNK.findall(normal)
+        new = list({c for c in chunks if c not in self.known})
+        self.known.update(zip(new, self.segmenter.encode(new)))
+        ids = list(chain.from_iterable(map(self.known.__getitem__, chunks)))
+        for c in new:
+            if len(c) > 64:
+                del self.known[c]
+        return ids
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and the byte of ``text`` at which each piece ends."""
         normal, source = self.normalise(text)
-        ids = np.array(self.segmenter.encode(normal), np.int32)
+        ids = np.array(self.segment(normal), np.int32)
         lengths = self.lengths[ids]
         if (ids == self.unknown).any():
             lengths = np.array([len(p.encode()) for p in self.segmenter.encode(normal, out_type=str)])
