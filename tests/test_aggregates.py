@@ -182,3 +182,9 @@ def test_report_edge_formats(spark):
     whole = spark.createDataFrame([(_at(3600),)], "t timestamp").select(formatting.element_line(F.lit("L"), F.col("t"), F.lit(7)).alias("x"))
     assert whole.collect()[0].x == "[L] 1970-01-01 01:00:00 -- 7"
     assert spark.range(1).select(formatting.window_label(F.lit(None).cast("timestamp"), F.lit(None).cast("timestamp")).alias("l")).collect()[0].l == "GlobalWindow"
+
+
+def test_no_value_leaves_an_exact_mean(spark):
+    means = spark.createDataFrame([(1, 1e23), (1, 1.0), (2, 0.5), (2, 1.0)], "id int, value double")
+    found = means.groupBy("id").agg(aggregate.mean_value(exact_scale=6).alias("mean")).collect()
+    assert {r["id"]: r["mean"] for r in found} == {1: 5e22, 2: 0.75}

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from windowstats.operators import ingest
 from windowstats.operators.generate import generate_readings, readings_at
 from windowstats.plans import traffic
-from windowstats.sources.messages import lines_as_messages, read_landed_lines, read_messages
+from windowstats.sources.messages import lines_as_messages, read_landed_lines, read_message_stream, read_messages
 from windowstats.sources.sinks import write_messages
 
 
@@ -102,3 +105,17 @@ def test_landed_files_keep_blank_lines_and_carriage_returns(spark, scratch):
         .collect()
     ]
     assert classes == [None, "JSONDecodeError", None, "JSONDecodeError"]
+
+
+def test_streams_read_files_of_any_age(spark, sf01, scratch):
+    old, new = f"{scratch}/in/old.parquet", f"{scratch}/in/new.parquet"
+    Path(f"{scratch}/in").mkdir()
+    for path in (old, new):
+        part = next(Path(f"{sf01}/messages.parquet").glob("*.parquet")) if Path(f"{sf01}/messages.parquet").is_dir() else f"{sf01}/messages.parquet"
+        shutil.copyfile(part, path)
+    month = 30 * 86400
+    os.utime(old, (time.time() - month, time.time() - month))
+    stream = read_message_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start(f"{scratch}/out")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 2 * spark.read.parquet(new).count()

@@ -270,3 +270,12 @@ def test_random_timestamp_texts_match_the_rules(spark, naive_offset):
         accepted += expected is not None
         assert got[i] == expected, text
     assert 300 < accepted < 2700
+
+
+def test_payloads_cannot_write_the_parser_s_own_marks(spark):
+    """Payloads made up for the test: escaped NULs that imitate an end mark or a bare NaN."""
+    good = r'{"id":1,"timestamp":"2026-02-02T00:00:00","value":1}'
+    texts = [good, good + r',"\u0000\u0000"] junk', good.replace('"value":1', r'"value":{"\u0000":"NaN"}'), good.replace("}", r',"note":"\u0000"}')]
+    rows = [(i, bytearray(t.encode())) for i, t in enumerate(texts)]
+    found = ingest.classify_payloads(spark.createDataFrame(rows, "seq long, payload binary"), ["seq", "exception_type"]).collect()
+    assert {r["seq"]: r["exception_type"] for r in found} == {0: None, 1: "JSONDecodeError", 2: "ValidationError", 3: None}

@@ -8,7 +8,8 @@ Strict JSON with Spark's variant parser
 ``try_parse_json`` stops after the first complete value and ignores what
 follows.  To demand exactly one document, the text is wrapped as
 ``[<text>,END]`` where END is a string holding two NUL characters (written
-with escapes, so it can never be produced by a well-formed payload).  The
+with escapes).  A payload's own escaped NULs are changed to another control
+character first, so no payload can write END or the stand-ins below.  The
 document is valid only when that array parses, has exactly two elements and
 ends with END: trailing text either breaks the parse or pushes END out of
 the second slot.
@@ -72,7 +73,8 @@ def mark_special_numbers(text: Column) -> Column:
 
 def wrap_document(text: Column) -> Column:
     """Parse ``[<text>,END]`` as a variant; null when that is not JSON."""
-    marked = mark_special_numbers(text)
+    own = F.replace(text, F.lit("\\u0000"), F.lit("\\u0001"))
+    marked = mark_special_numbers(own)
     return F.try_parse_json(F.concat(F.lit("["), marked, F.lit("," + END_MARK_JSON + "]")))
 
 

@@ -31,15 +31,15 @@ def mean_value(value: str = "value", exact_scale: int | None = None) -> Column:
     IEEE semantics: NaN if any value is NaN or both infinities occur, and an
     infinity if infinite values of only that sign occur.  With ``exact_scale``
     the finite values are rounded to that many decimals and summed exactly as
-    decimals, so the mean does not depend on partitioning or input order; a
-    group holding a non-finite value keeps the floating-point mean.
+    decimals, so the mean does not depend on partitioning or input order; a group
+    holding a value that is not finite, or too large for such a decimal, keeps
+    the floating-point mean.
     """
     v = F.col(value)
     if exact_scale is None:
         return F.avg(v)
-    exact_sum = F.sum(v.try_cast(f"decimal(28,{exact_scale})")).cast("double") / F.count(v)
-    non_finite = F.count_if(F.isnan(v) | (F.abs(v) == float("inf")))
-    return F.when(non_finite > 0, F.avg(v)).otherwise(exact_sum)
+    exact = v.try_cast(f"decimal(28,{exact_scale})")
+    return F.when(F.count(exact) < F.count(v), F.avg(v)).otherwise(F.sum(exact).cast("double") / F.count(v))
 
 
 def first_last(order_by: str | None = None, time_col: str = "event_time") -> tuple[Column, Column]:

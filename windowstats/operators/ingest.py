@@ -158,7 +158,7 @@ def _stages(payload: str, naive_tz: str) -> tuple[tuple[Column, ...], ...]:
         .when(~c("has_value"), F.lit("'value'"))
         .when(
             c("id").isNull() | c("value").isNull(),
-            F.concat_ws("\n", F.concat(errors, F.lit(" for InputElement")), id_error, value_error),
+            F.concat_ws("\n", F.concat(errors, F.lit(" for a reading")), id_error, value_error),
         )
     )
     outcome = (

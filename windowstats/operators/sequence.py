@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = 50_000
 
 
 def running_max_before(

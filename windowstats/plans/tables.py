@@ -17,28 +17,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core even when the input has fewer splits than cores.
-
-    Parquet splits at row groups, so a small table can arrive as one or two
-    partitions and leave most cores idle during parsing.  Only then are its
-    rows dealt round-robin over the default parallelism; a large input already
-    has more splits than cores and is left as it is, so no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_job_settings(spark)
-    return spread(read_messages(spark, table_path(tables_dir, "messages")))
+    return read_messages(spark, table_path(tables_dir, "messages"))
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_job_settings(spark)
-    return spread(read_raw_lines(spark, table_path(tables_dir, "raw_lines")))
+    return read_raw_lines(spark, table_path(tables_dir, "raw_lines"))
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:

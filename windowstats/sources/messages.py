@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from windowstats.schemas import MESSAGE, RAW_LINE
 
+#: Spark's file streams skip files much older than the newest one; this age keeps them all.
+ANY_AGE = "36500d"
+
 SCAN_COLUMNS = ["seq", "message_id", "publish_time", "payload", "attributes", "delivery_attempt"]
 
 
@@ -21,14 +24,15 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_message_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """Unbounded scan of a folder that message files are landed into.
 
     Each new Parquet file is read once; the query's checkpoint remembers which
-    files were seen, so a restart reads no file twice.
+    files were seen, so a restart reads no file twice.  Files of any age are
+    read; ``max_file_age`` skips those older than that, against the newest.
     """
-    reader = spark.readStream.schema(MESSAGE)
+    reader = spark.readStream.schema(MESSAGE).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -81,19 +85,17 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landed_line_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """Unbounded version of ``read_landed_lines`` over a landing folder.
 
     Files are taken in modification-time order, at most
     ``max_files_per_trigger`` per micro-batch.  The checkpoint of the
     consuming query records every file read, so each landed file is picked up
-    exactly once, also across restarts.  ``max_file_age`` widens the window
-    (7 days by default) in which the source still considers old files.
+    exactly once, also across restarts.  Files of any age are read;
+    ``max_file_age`` skips those older than that, against the newest.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return _file_lines(_with_file_columns(reader.load(path)))
