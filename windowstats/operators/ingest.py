@@ -237,6 +237,12 @@ def rejected_messages(classified: DataFrame, columns: list[str] | None = None) -
     )
 
 
+def without_valid_payloads(classified: DataFrame) -> DataFrame:
+    """Classified messages with the payload of dead letters only, to be kept while outputs are written."""
+    payload = F.when(F.col("exception_type").isNotNull(), F.col("payload"))
+    return classified.withColumn("payload", payload)
+
+
 def parse_messages(
     messages: DataFrame, columns: list[str] | None = None, naive_tz: str = "UTC"
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def ingest_messages(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "ingest")
     classified = ingest.classify_payloads(tables.messages(spark, tables_dir), _CLASSIFIED_FOR_OUTPUTS)
     write_fanout(
-        classified,
+        ingest.without_valid_payloads(classified),
         {
             f"{out}/readings": ingest.valid_readings,
             f"{out}/dead_letters": ingest.rejected_messages,
@@ -52,7 +52,7 @@ def backfill_window_stats(spark: SparkSession, tables_dir: str, out_dir: str | N
             "exception_type", "exception_message"]
     classified = ingest.classify_payloads(tables.messages(spark, tables_dir), cols)
     write_fanout(
-        classified,
+        ingest.without_valid_payloads(classified),
         {
             f"{out}/dead_letters": ingest.rejected_messages,
             f"{out}/group_summary": lambda c: aggregate.group_summary(
@@ -86,6 +86,6 @@ def tap_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         df, taps["dead"] = tap(ingest.rejected_messages(c), "dead")
         return df
 
-    write_fanout(classified, {f"{out}/readings": valid_branch, f"{out}/dead_letters": dead_branch})
+    write_fanout(ingest.without_valid_payloads(classified), {f"{out}/readings": valid_branch, f"{out}/dead_letters": dead_branch})
     rows = [(label, int(obs.get["rows"])) for label, obs in taps.items()]
     return spark.createDataFrame(rows, "label string, rows bigint")
