@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from windowstats.functions import formatting
 from windowstats.operators import aggregate
+from windowstats.plans import summaries
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SCHEMA = "seq long, id long, event_time timestamp, value double, publish_time timestamp"
@@ -188,3 +189,47 @@ def test_no_value_leaves_an_exact_mean(spark):
     means = spark.createDataFrame([(1, 1e23), (1, 1.0), (2, 0.5), (2, 1.0)], "id int, value double")
     found = means.groupBy("id").agg(aggregate.mean_value(exact_scale=6).alias("mean")).collect()
     assert {r["id"]: r["mean"] for r in found} == {1: 5e22, 2: 0.75}
+
+
+def test_means_are_the_same_for_any_partitioning_and_order(spark):
+    values = [0.1, 0.2, 0.7, 1e23, 1e-30, -3.3e7, 12345.678, 1e-7, -1e23, 5e-324, 1.7e308]
+    rows = [(i, i % 3, _at(i % 7), values[i * 7 % 6] if i % 3 else values[i % 11], _at(1)) for i in range(600)]
+    found = set()
+    for parts, order in ((1, F.asc), (7, F.asc), (7, F.desc), (3, F.desc)):
+        shuffled = _readings(spark, rows).repartition(parts, "seq").sortWithinPartitions(order("seq"))
+        found.add(tuple(sorted((r.id, r.mean) for r in aggregate.group_summary(shuffled).collect())))
+    assert len(found) == 1
+
+
+def test_means_of_very_large_small_and_infinite_values(spark):
+    groups = {
+        1: ([1e23, 1.0], 5e22), 2: ([1e-30, 1e-30, 4e-30], 2e-30), 3: ([math.inf, 1.0], math.inf),
+        4: ([-math.inf, 1e23], -math.inf), 5: ([1.7e308, 1.7e308], 1.7e308), 6: ([0.1, 0.2, 0.3], 0.2),
+        7: ([0.0, -0.0], 0.0), 8: ([1e23, -1e23, 3.0], 1.0),
+    }
+    rows = [(0, k, _at(1), v, _at(1)) for k, (values, _) in groups.items() for v in values]
+    rows += [(0, 9, _at(1), math.nan, _at(1)), (0, 9, _at(1), 1.0, _at(1)), (0, 10, _at(1), None, _at(1))]
+    got = {r.id: r.mean for r in aggregate.group_means(_readings(spark, rows)).collect()}
+    assert math.isnan(got.pop(9)) and got.pop(10) is None
+    for key, mean in got.items():
+        assert mean == groups[key][1] or math.isclose(mean, groups[key][1], rel_tol=1e-15)
+
+
+def test_arrival_order_holds_across_magnitudes(spark):
+    rows = [(5, 1, _at(3), 1e9, _at(1)), (2, 1, _at(9), 1.0, _at(1)), (8, 1, _at(4), 2.0, _at(1))]
+    r = aggregate.group_summary(_readings(spark, rows), order_by="seq").collect()[0]
+    assert (r.first_ts, r.last_ts, r.records) == (_at(9).replace(tzinfo=None), _at(4).replace(tzinfo=None), 3)
+
+
+def test_readings_without_publish_time_count_at_their_own_time(spark):
+    rows = [(0, 1, _at(3), 1.0, None), (1, 1, _at(25), 3.0, _at(4))]
+    assert [r.records for r in aggregate.group_summary(_readings(spark, rows)).collect()] == [2]
+    assert [r.elements for r in aggregate.window_counts(_readings(spark, rows)).collect()] == [2]
+
+
+def test_reconciliation_finds_what_differs(spark):
+    readings = _readings(spark, ROWS)
+    counts, summary = aggregate.window_counts(readings), aggregate.group_summary(readings)
+    assert all(r.agree for r in summaries.reconcile(counts, summary).collect())
+    missing = summaries.reconcile(counts, summary.where("id <> 1")).where("NOT agree").collect()
+    assert [(r.elements, r.group_records) for r in missing] == [(5, 2)]

@@ -1,11 +1,17 @@
 """Per-window and per-window-per-key aggregates of readings.
 
-All of them are one ``groupBy(window[, id]).agg(...)`` made of aggregate
-functions with constant-size state (count, sum, min, max, min_by, max_by), so
-Spark aggregates partially on the map side before the single shuffle.  A hot
-key costs one partial row per map task, not a hot reducer.  Only
-``group_readings`` keeps every reading of a group, because that list is its
-result.
+All of them are made of aggregate functions with constant-size state (count,
+sum, min, max, min_by, max_by), so Spark aggregates partially on the map side
+before it shuffles.  A hot key costs one partial row per map task, not a hot
+reducer.  Only ``group_readings`` keeps every reading of a group, because that
+list is its result.
+
+Means of tables are the same for any partitioning and order of the input.
+Floating-point sums are not, so values are summed as decimals, in bands of
+magnitude that a decimal can hold.  A second aggregation, over one row per
+band, adds the bands in a fixed order.  Readings of a sensor mostly share a band.
+
+Readings without a publish time count at their payload's time.
 """
 
 from __future__ import annotations
@@ -13,11 +19,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowstats.operators.windows import DEFAULT_SIZE, tumbling_window
+from windowstats.operators.windows import DEFAULT_SIZE, tumbling_window, with_clock
 from windowstats.schemas import SUMMARY_COLUMNS
 
+# A band spans eleven powers of ten, the middle one 1e-5 to 1e6.  With up to 17 digits
+# a double in it has 21 decimals at most; sums have room for 1e10 readings.
+_BAND_POWERS = 11
+_BAND_VALUE = "decimal(28,21)"
 
-def _windowed(readings: DataFrame, time_col: str, size: str, *keys: str):
+
+def _band(value: Column) -> Column:
+    """Band of magnitude of a finite value; null for others."""
+    size = F.abs(value)
+    band = F.floor((F.log10(size) + F.lit(5)) / F.lit(_BAND_POWERS))
+    return F.when(size < F.lit(float("inf")), F.coalesce(band, F.lit(0)))
+
+
+def _unit(band: Column) -> Column:
+    return F.pow(F.lit(10.0), band * F.lit(_BAND_POWERS))
+
+
+def _windowed(readings: DataFrame, time_col: str, size: str, *keys: str | Column):
+    if not readings.isStreaming:
+        readings = with_clock(readings, time_col)
     return readings.groupBy(tumbling_window(time_col, size).alias("window"), *keys)
 
 
@@ -72,7 +96,13 @@ def group_summary(
     order_by: str | None = None,
     exact_scale: int | None = None,
 ) -> DataFrame:
-    """Per window and id: first and last event time, record count and mean value."""
+    """Per window and id: first and last event time, record count and mean value.
+
+    Streams, which can aggregate only once in every output mode, and calls with
+    ``exact_scale`` take the mean of ``mean_value``.
+    """
+    if not readings.isStreaming and exact_scale is None:
+        return _summary_by_bands(readings, time_col, size, order_by)
     first, last = first_last(order_by)
     return (
         _windowed(readings, time_col, size, "id")
@@ -86,6 +116,34 @@ def group_summary(
     )
 
 
+def _summary_by_bands(readings: DataFrame, time_col: str, size: str, order_by: str | None) -> DataFrame:
+    band, value = F.col("band"), F.col("value")
+    first, last = first_last(order_by)
+    arrival = [] if order_by is None else [F.min(order_by).alias("lowest"), F.max(order_by).alias("highest")]
+    bands = _windowed(readings, time_col, size, "id", _band(value).alias("band")).agg(
+        first.alias("first_ts"),
+        last.alias("last_ts"),
+        *arrival,
+        F.count(F.lit(1)).alias("records"),
+        F.count(value).alias("values"),
+        F.sum((value / _unit(_band(value))).cast(_BAND_VALUE)).alias("total"),
+        F.avg(value).alias("plain"),
+    )
+    groups = bands.groupBy("window", "id").agg(
+        (F.min("first_ts") if order_by is None else F.min_by("first_ts", "lowest")).alias("first_ts"),
+        (F.max("last_ts") if order_by is None else F.max_by("last_ts", "highest")).alias("last_ts"),
+        F.sum("records").alias("records"),
+        F.sum("values").alias("values"),
+        F.sort_array(F.collect_list(F.when(band.isNotNull(), F.struct("band", "total")))).alias("totals"),
+        F.max(F.when(band.isNull(), F.col("plain"))).alias("not_finite"),
+    )
+    mean = F.aggregate(
+        "totals", F.lit(0.0), lambda sum_, t: sum_ + t["total"].cast("double") / F.col("values") * _unit(t["band"])
+    )
+    finite = F.when(F.col("values") > 0, mean)
+    return groups.withColumn("mean", F.coalesce("not_finite", finite)).select(*_window_columns(), *SUMMARY_COLUMNS[2:])
+
+
 def group_counts(
     readings: DataFrame, time_col: str = "publish_time", size: str = DEFAULT_SIZE
 ) -> DataFrame:
@@ -101,11 +159,7 @@ def group_means(
     readings: DataFrame, time_col: str = "publish_time", size: str = DEFAULT_SIZE
 ) -> DataFrame:
     """Unweighted mean value per window and id."""
-    return (
-        _windowed(readings, time_col, size, "id")
-        .agg(mean_value().alias("mean"))
-        .select(*_window_columns(), "id", "mean")
-    )
+    return group_summary(readings, time_col, size).select("window_start", "window_end", "id", "mean")
 
 
 def group_first_last(

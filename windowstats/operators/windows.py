@@ -18,6 +18,17 @@ def tumbling_window(time_col: str | Column, size: str = DEFAULT_SIZE) -> Column:
     return F.window(time_col, size)
 
 
+def with_clock(readings: DataFrame, time_col: str) -> DataFrame:
+    """Let readings without a publish time count at their payload's time.
+
+    Without this they would fall in no publish-time window.  A stream must do
+    it before its watermark is set.
+    """
+    if time_col != "publish_time" or "event_time" not in readings.columns:
+        return readings
+    return readings.withColumn(time_col, F.coalesce(time_col, "event_time"))
+
+
 def assign_windows(
     df: DataFrame, time_col: str = "publish_time", size: str = DEFAULT_SIZE
 ) -> DataFrame:

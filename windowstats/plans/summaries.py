@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from windowstats.functions import formatting
 from windowstats.operators import aggregate, ingest
 from windowstats.plans import tables
+from windowstats.settings import checkpointed
 
 SIZE = "10 seconds"
 
@@ -23,17 +24,17 @@ def _readings(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataF
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings per 10-second publish-time window."""
-    return aggregate.window_counts(_readings(spark, tables_dir, ["publish_time"]), size=SIZE)
+    return aggregate.window_counts(_readings(spark, tables_dir, ["publish_time", "event_time"]), size=SIZE)
 
 
 def group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per window and sensor."""
-    return aggregate.group_counts(_readings(spark, tables_dir, ["publish_time", "id"]), size=SIZE)
+    return aggregate.group_counts(_readings(spark, tables_dir, ["publish_time", "id", "event_time"]), size=SIZE)
 
 
 def group_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean value per window and sensor."""
-    return aggregate.group_means(_readings(spark, tables_dir, ["publish_time", "id", "value"]), size=SIZE)
+    return aggregate.group_means(_readings(spark, tables_dir, ["publish_time", "id", "event_time", "value"]), size=SIZE)
 
 
 def group_first_last(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,25 +128,20 @@ def annotate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: does the window count equal the sum of its group records?
 
-    One ``rollup(window, id)`` yields both levels from a single parse and a
-    single shuffle: the (window) rows are the window counts, the (window, id)
-    rows the group counts.
+    Joins the results of the two aggregates over readings parsed once.
     """
-    readings = _readings(spark, tables_dir, ["publish_time", "id"])
-    levels = (
-        readings.rollup(F.window("publish_time", SIZE).alias("window"), "id")
-        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level"))
-        .where(F.col("level") < 3)
-    )
-    per_window = levels.groupBy(F.col("window.start").alias("window_start")).agg(
-        F.sum(F.when(F.col("level") == 1, F.col("n"))).alias("elements"),
-        F.sum(F.when(F.col("level") == 0, F.col("n"))).alias("group_records"),
-        F.count_if(F.col("level") == 0).alias("groups"),
+    readings = checkpointed(_readings(spark, tables_dir, ["publish_time", "id", "event_time", "value"]))
+    return reconcile(aggregate.window_counts(readings, size=SIZE), aggregate.group_summary(readings, size=SIZE))
+
+
+def reconcile(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Window counts beside the records of a group summary; a window missing on one side counts 0 there."""
+    groups = summary.groupBy("window_start").agg(
+        F.sum("records").alias("group_records"), F.count(F.lit(1)).alias("groups")
     )
-    return per_window.select(
-        "window_start",
-        F.coalesce("elements", F.lit(0)).cast("long").alias("elements"),
-        F.coalesce("group_records", F.lit(0)).cast("long").alias("group_records"),
-        F.col("groups").cast("long").alias("groups"),
-        (F.coalesce("elements", F.lit(0)) == F.coalesce("group_records", F.lit(0))).alias("agree"),
+    totals = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("elements", "group_records", "groups")]
+    return (
+        counts.join(groups, "window_start", "full")
+        .select("window_start", *totals)
+        .withColumn("agree", F.col("elements") == F.col("group_records"))
     )
