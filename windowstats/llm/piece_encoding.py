@@ -15,6 +15,8 @@ Models with symbols of their own (user-defined) are refused.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -28,6 +30,11 @@ from windowstats.llm.batches import map_rows, texts
 from windowstats.plans.tables import table
 
 SPACE_SIGN = "▁".encode()
+#: A word with the signs before it.  Most vocabularies have no piece that reaches into the next one.
+CHUNK = re.compile("▁*[^▁]+|▁+")
+#: Chunks remembered at a time (about 100 MB); longer ones are encoded anew each time.
+KNOWN_CHUNKS = 500_000
+LONG_CHUNK = 64
 USER_DEFINED = 4
 
 
@@ -84,6 +91,8 @@ class PieceEncoder:
         self.whole = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.lengths = np.array([1 if p.type == 6 else len(p.piece.encode()) for p in proto.pieces], np.int64)
         self.unknown = self.whole.unk_id()
+        self.by_chunks = not any("▁" in p.piece.lstrip("▁") for p in proto.pieces)
+        self.known: dict[str, bytes] = {}
         plain = proto.normalizer_spec
         plain.precompiled_charsmap = b""
         plain.add_dummy_prefix = plain.remove_extra_whitespaces = plain.escape_whitespaces = False
@@ -129,10 +138,27 @@ class PieceEncoder:
         source = np.repeat([p for _, p in written] + [end], [len(b) for b, _ in written] + [1])
         return b"".join(b for b, _ in written).decode(), source
 
+    def segment(self, normal: str) -> np.ndarray:
+        """Ids of a normalised text; chunks met before are looked up."""
+        if not self.by_chunks:
+            return np.array(self.segmenter.encode(normal), np.int32)
+        if len(self.known) > KNOWN_CHUNKS:
+            self.known.clear()
+        chunks = CHUNK.findall(normal)
+        new = list(set(chunks).difference(self.known))
+        # One thread: the library would otherwise start new ones for each text.
+        found = self.segmenter.encode(new, num_threads=1)
+        self.known.update((chunk, array("i", ids).tobytes()) for chunk, ids in zip(new, found))
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
+        for chunk in new:
+            if len(chunk) > LONG_CHUNK:
+                del self.known[chunk]
+        return ids
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and the byte of ``text`` at which each piece ends."""
         normal, source = self.normalise(text)
-        ids = np.array(self.segmenter.encode(normal), np.int32)
+        ids = self.segment(normal)
         lengths = self.lengths[ids]
         if (ids == self.unknown).any():
             lengths = np.array([len(p.encode()) for p in self.segmenter.encode(normal, out_type=str)])
