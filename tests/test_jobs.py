@@ -6,10 +6,12 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import duck, duck_rows, same_rows, spark_rows
 from tests.rules import classify
+from windowstats.operators import aggregate, ingest
 from windowstats.plans import archive, jobs, landed_files, monitoring, summaries, tables, validation
 
 
@@ -42,11 +44,24 @@ def test_reconciliation_agrees_everywhere(spark, sf01):
     assert rec.count() == summaries.window_counts(spark, sf01).count()
 
 
-def test_dedup_never_exceeds_all_deliveries(spark, sf01):
-    full = summaries.group_summary(spark, sf01).select("window_start", "id", F.col("records").alias("all"))
-    dedup = summaries.dedup_group_summary(spark, sf01)
-    joined = dedup.join(full, ["window_start", "id"], "left")
-    assert joined.where(F.col("all").isNull() | (F.col("records") > F.col("all"))).count() == 0
+def test_dedup_summarises_first_deliveries(spark, sf01):
+    first = Window.partitionBy("message_id").orderBy("seq")
+    messages = tables.messages(spark, sf01).withColumn("nth", F.row_number().over(first)).where("nth = 1").drop("nth")
+    expected = aggregate.group_summary(ingest.parse_messages(messages), size="10 seconds")
+    assert same_rows(spark_rows(summaries.dedup_group_summary(spark, sf01)), spark_rows(expected))
+
+
+def test_second_export_adds_to_the_first(spark, sf01):
+    exports = archive.append_exports(spark, sf01).cache()
+    readings = tables.readings(spark, sf01)
+    export = F.when(F.col("publish_time").isNull(), 2).otherwise(1).alias("export")
+    expected = readings.select(export, F.coalesce("publish_time", "event_time").alias("publish_time"), "id", "event_time", "value")
+    assert same_rows(spark_rows(exports.drop("seq", "message_id", "origin")), spark_rows(expected))
+    n = readings.count()
+    assert exports.select("seq").distinct().count() == exports.select("message_id").distinct().count() == n
+    last, first = exports.agg(F.max(F.when(F.col("export") == 1, F.col("seq"))), F.min(F.when(F.col("export") == 2, F.col("seq")))).first()
+    assert last < first
+    exports.unpersist()
 
 
 def test_ingest_writes_every_message_once_and_reruns_cleanly(spark, sf01, scratch):

@@ -16,7 +16,7 @@ from windowstats.operators.windows import window_start_of
 from windowstats.plans import tables
 from windowstats.settings import work_dir
 from windowstats.sources.messages import read_messages
-from windowstats.sources.sinks import write_messages
+from windowstats.sources.sinks import append_messages, write_messages
 
 DAY = 86_400 * 1_000_000
 QUANTILE_ACCURACY = 10_000
@@ -156,3 +156,20 @@ def message_roundtrip(spark: SparkSession, tables_dir: str, origin: str = "archi
     write_messages(readings, out, origin=origin)
     parsed = ingest.parse_messages(read_messages(spark, out), ["id", "event_time", "value", "publish_time"])
     return parsed
+
+
+def append_exports(spark: SparkSession, tables_dir: str, origin: str = "python-sample") -> DataFrame:
+    """Publish the archive to one message table in two exports and read it all back.
+
+    The first export holds the readings that came through the broker, the
+    second those loaded from files; it leaves the first one's messages as they
+    are.  ``export`` tells from a message's position which of them wrote it.
+    """
+    readings = tables.readings(spark, tables_dir)
+    out = work_dir(spark, "append-exports")
+    append_messages(readings.where(F.col("publish_time").isNotNull()), out, origin)
+    second = append_messages(readings.where(F.col("publish_time").isNull()), out, origin)
+    columns = ["seq", "message_id", "publish_time", "id", "event_time", "value", "attributes"]
+    parsed = ingest.parse_messages(read_messages(spark, out), columns)
+    export = F.when(F.col("seq") < second, 1).otherwise(2).alias("export")
+    return parsed.select(export, *columns[:-1], F.col("attributes")["origin"].alias("origin"))

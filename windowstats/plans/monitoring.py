@@ -6,6 +6,9 @@ returns the result as a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,22 +58,20 @@ def dead_letter_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker messages delivered more than once, with a summary of their deliveries.
 
-    Payload equality is decided on a fingerprint (length, 64-bit xxHash and
-    CRC-32), so the shuffle carries three numbers per message instead of the
-    payload bytes.
+    Payload equality is decided on 240 bits of the payload's SHA-256, held as
+    four numbers: the shuffle carries no payload bytes, the aggregation keeps
+    fixed-width state, and nobody can make two payloads that agree.
     """
     messages = tables.messages(spark, tables_dir)
-    length = F.length("payload").cast("long")
-    xx = F.xxhash64("payload")
-    crc = F.crc32("payload")
+    digest = F.sha2("payload", 256)
+    parts = [F.coalesce(F.conv(digest.substr(at, 15), 16, 10).cast("long"), F.lit(-1)) for at in (1, 16, 31, 46)]
+    same_payload = reduce(and_, (F.min(part) == F.max(part) for part in parts))
     grouped = messages.groupBy("message_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.min("publish_time").alias("publish_time"),
-        ((F.min(length) == F.max(length)) & (F.min(xx) == F.max(xx)) & (F.min(crc) == F.max(crc))).alias(
-            "same_payload"
-        ),
+        same_payload.alias("same_payload"),
         F.max("delivery_attempt").alias("max_attempt"),
     )
     return grouped.where(F.col("deliveries") >= 2)

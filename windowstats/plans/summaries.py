@@ -72,18 +72,19 @@ def dedup_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the first delivery (smallest seq) of each message_id counts.  Payloads
     are parsed before deduplication, so the shuffle by message_id carries small
-    typed rows instead of raw payloads; picking the first delivery is a
-    ``min_by`` with constant state per id, which Spark combines map-side, so a
-    message delivered many times is no hot spot.
+    typed rows instead of raw payloads; picking the first delivery is one
+    ``min_by`` per fixed-width column, which Spark hashes without sorting and
+    combines map-side, so a message delivered many times is no hot spot.
     """
-    cols = ["message_id", "seq", "publish_time", "id", "event_time", "value", "exception_type"]
-    classified = ingest.classify_payloads(tables.messages(spark, tables_dir), cols)
-    first = (
-        classified.groupBy("message_id")
-        .agg(F.min_by(F.struct(*cols[1:]), "seq").alias("m"))
-        .select("m.*")
+    cols = ["publish_time", "id", "event_time", "value"]
+    classified = ingest.classify_payloads(
+        tables.messages(spark, tables_dir), ["message_id", "seq", *cols, "exception_type"]
     )
-    readings = first.where(F.col("exception_type").isNull())
+    first = classified.groupBy("message_id").agg(
+        *(F.min_by(c, "seq").alias(c) for c in cols),
+        F.min_by(F.col("exception_type").isNull(), "seq").alias("valid"),
+    )
+    readings = first.where("valid").drop("message_id", "valid")
     return aggregate.group_summary(readings, size=SIZE)
 
 

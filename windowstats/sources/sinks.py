@@ -1,7 +1,7 @@
 """Writers for message tables, result tables and multi-output jobs.
 
-Batch writes overwrite their target, so rerunning a job replaces its output
-instead of appending to it.
+Batch writes overwrite their target, so rerunning a job replaces its output.
+Only ``append_messages`` adds to what is there, as publishers add to a topic.
 """
 
 from __future__ import annotations
@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowstats.functions.formatting import reading_payload
 from windowstats.schemas import MESSAGE
+from windowstats.sources.messages import read_messages
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -21,13 +23,14 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def encode_messages(readings: DataFrame, origin: str) -> DataFrame:
+def encode_messages(readings: DataFrame, origin: str, first_seq: int = 0) -> DataFrame:
     """Typed readings as broker messages carrying an ``origin`` attribute.
 
-    ``seq`` and ``message_id`` are positions unique within this export; the
-    publish time is the reading's own, or its payload time where it has none.
+    ``seq`` and ``message_id`` are positions from ``first_seq`` on, unique
+    within this export; the publish time is the reading's own, or its payload
+    time where it has none.
     """
-    seq = F.monotonically_increasing_id()
+    seq = F.monotonically_increasing_id() + F.lit(first_seq).cast("long")
     return readings.select(
         seq.alias("seq"),
         seq.cast("string").alias("message_id"),
@@ -44,6 +47,29 @@ def write_messages(readings: DataFrame, path: str, origin: str) -> None:
     write_table(encode_messages(readings, origin), path)
 
 
+def append_messages(readings: DataFrame, path: str, origin: str) -> int:
+    """Add typed readings as messages to the table at ``path``, creating it if needed.
+
+    Returns the export's first possible ``seq``, which lies above every earlier
+    one, so no position or message id occurs twice.  One export may run at a
+    time.  An export that is run again adds its readings again under new ids,
+    as a publisher that retries does.
+    """
+    first_seq = _next_seq(readings.sparkSession, path)
+    encode_messages(readings, origin, first_seq).write.mode("append").parquet(path)
+    return first_seq
+
+
+def _next_seq(spark: SparkSession, path: str) -> int:
+    try:
+        last = read_messages(spark, path).agg(F.max("seq")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def write_fanout(source: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
     """Write several tables derived from one expensive frame, computing it once.
 
