@@ -38,6 +38,12 @@ def test_odd_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the cat", None, ""), (2, "12 ?!", None, ""), (3, None, None, ""), (4, "日本", None, "")]
+    kept = language_id.keep_identified(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_accuracy_on_held_out_documents(spark, sf01):
     found = language_id.document_languages(spark, sf01)
     truth = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")

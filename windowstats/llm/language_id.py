@@ -141,13 +141,16 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, with all their columns.
 
     Those without a letter go.  The profiles come from the documents' own
-    ``lang`` column.
+    ``lang`` column; where it names no language, every text with a letter stays.
     """
     identifier = Identifier(learn_profiles(docs))
 
+    def told(text: str | None) -> bool:
+        return identifier.predict(text)[0] != UNKNOWN if identifier.languages else len(ngrams(text or "")) > 0
+
     def known(batches: Iterator) -> Iterator:
         for batch in batches:
-            found = [identifier.predict(text)[0] != UNKNOWN for text in batch.column("text").to_pylist()]
+            found = [told(text) for text in batch.column("text").to_pylist()]
             yield batch.filter(found)
 
     return docs.mapInArrow(known, docs.schema)
