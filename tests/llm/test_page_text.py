@@ -7,7 +7,7 @@ import random
 import re
 from itertools import combinations
 
-from windowstats.llm.page_text import extract_text, page_articles, page_lines, shared_lines
+from windowstats.llm.page_text import ARTICLE, FRAMED, OPEN, extract_text, page_articles, page_lines, shared_lines
 
 SCHEMA = "page_id long, url string, html string, text string, host int"
 
@@ -38,6 +38,18 @@ def test_keeps_the_article_alone(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_articles_inside_marked_wrappers():
+    """What lies around an article or gives it a heading id does not take it away."""
+    story = '<article class="post"><h2 id="menu">Menu</h2><section id="related-work"><p>Story</p></section><section id="notice"><p>End</p></section></article>'
+    for before, after in (('<div class="layout has-sidebar">', "</div>"), ("<form><div>", "</div></form>"), ("<div><form>", "</form></div>"), ('<div class="widget">', "</div>"),
+                          ('<div class="sidebar"><main>', "</main></div>")):
+        assert page_lines(f"<body>{before}{story}{after}</body>") == [("Menu", ARTICLE), ("Story", ARTICLE), ("End", ARTICLE)]
+    for other in ('<section id="comments"><article>{}</article></section>', '<article class="comment-body">{}</article>',
+                  "<aside><article>{}</article></aside>", '<div class="related-posts"><article>{}</article></div>'):
+        assert page_lines(other.format("Other")) == [("Other", FRAMED)]
+    assert page_lines('<body><form id="page"><p>Plain story</p></form></body>') == [("Plain story", OPEN)]
+
+
 def test_pages_of_the_table(spark, sf01):
     pages = {r["page_id"]: r for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     found = page_articles(spark, sf01).collect()

@@ -41,18 +41,38 @@ BLOCKS = set(
 HIDDEN = set("head iframe noscript object script style svg template title".split())
 #: Elements that frame an article or ask for input.
 FRAME = set("aside button dialog footer form menu nav select textarea".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Words in a class, id or role that mark such elements.
-FRAME_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+FRAME_WORDS = set(
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu modal nav"
+    " navbar navigation newsletter notice popup promo promoted promotion promotions promos share sharing social sponsor sponsored sponsors"
+    " subscribe widget".split()
+)
+COMMENT_WORDS = set("comment comments disqus replies reply respond".split())
+TEASER_WORDS = COMMENT_WORDS | set("related teaser teasers".split())
+#: The articles in what these words mark are not the page's own.
+LIST_WORDS = TEASER_WORDS | {"sidebar"}
+#: Words that a name may have besides; with any other, as in has-sidebar or related-work, it marks nothing.
+PLAIN_WORDS = set(
+    "area article articles bar block body bottom box buttons col column container desktop form global group header icons inner item items"
+    " left links list main media message mobile outer page panel post posts primary right secondary section site slot sticky thread top"
+    " widgets wp wrap wrapper".split()
 )
 #: A header inside an article names the article, so this word counts only outside.
-HEADER_WORD = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
+HEADER_WORD = "header"
 OPEN, ARTICLE, FRAMED = 0, 1, 2
 
 
+def marked(names: str, words: set[str]) -> bool:
+    """Whether one of the names says, as a whole, that an element is what ``words`` mean."""
+    for name in names.lower().split():
+        parts = {part for part in re.split(r"[\W_]+", name) if part.isalpha()}
+        if parts & words and parts <= words | FRAME_WORDS | LIST_WORDS | PLAIN_WORDS:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects (text, kind) of every block."""
 
@@ -60,12 +80,13 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int]] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, hidden, framed, in an article
+        # Tag, hidden, framed, in an article, in a list of comments or teasers.
+        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, _, framed, article = self.open[-1]
+            _, _, framed, article, _ = self.open[-1]
             self.lines.append((text, FRAMED if framed else ARTICLE if article else OPEN))
         self.parts.clear()
 
@@ -78,13 +99,23 @@ class _Lines(HTMLParser):
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
         values = dict(attrs)
-        marks = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
-        _, hidden, framed, article = self.open[-1]
+        parent, hidden, framed, article, listed = self.open[-1]
+        # Ids inside an article mostly come from its headings.
+        own_id = values.get("id") or ""
+        if article and (tag in HEADINGS or not marked(own_id, COMMENT_WORDS)):
+            own_id = ""
+        marks = " ".join([values.get("class") or "", own_id, values.get("role") or ""])
         body = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody"
-        if tag not in ("html", "body") and not body:
-            framed |= tag in FRAME or bool(FRAME_WORDS.search(marks))
-            framed |= not article and (tag == "header" or bool(HEADER_WORD.search(marks)))
-        self.open.append((tag, hidden or tag in HIDDEN or "hidden" in values, framed, article or body))
+        if tag not in ("html", "body"):
+            if tag == "main" or values.get("role") == "main":
+                framed = listed = False
+            elif body:
+                framed = listed = listed or marked(marks, TEASER_WORDS)
+            elif tag != "form" or parent not in ("", "html", "body"):  # a form right in the body holds the page
+                listed |= marked(marks, LIST_WORDS) or tag in FRAME and tag != "form"
+                framed |= listed or tag in FRAME or marked(marks, FRAME_WORDS)
+                framed |= not article and (tag == "header" or marked(marks, {HEADER_WORD}))
+        self.open.append((tag, hidden or tag in HIDDEN or "hidden" in values, framed, article or body, listed))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
