@@ -50,6 +50,20 @@ def test_articles_inside_marked_wrappers():
     assert page_lines('<body><form id="page"><p>Plain story</p></form></body>') == [("Plain story", OPEN)]
 
 
+def test_versions_of_a_story_keep_it(spark):
+    """Copies, print versions and updates lie next to each other; the menu goes all the same."""
+    long = "A long paragraph of this story, which goes on for well over eighty letters before it ends at last, number {}."
+    notice = "<p>All rights reserved by the owners of this site, who ask every reader to keep to the rules of the house.</p>"
+    page = lambda *story: "<body><p>Site name</p>" + "".join(f"<p>{part}</p>" for part in story) + notice
+    rows = [(i, f"http://a.example/{i}", page(f"Story {i}", long.format(i)), "", 1) for i in range(10, 18)]
+    story = ["Head", long.format(1), long.format(2)]
+    rows += [(1, "http://a.example/13x", page(*story), "", 1), (2, "http://a.example/13x?again=1", page(*story), "", 1),
+             (3, "http://a.example/13x?print=1", "".join(f"<p>{part}</p>" for part in story), "", 1),
+             (4, "http://a.example/13x-update", page(*story, "More"), "", 1)]
+    found = {r["page_id"]: r["text"].split("\n\n") for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: [f"Story {i}", long.format(i)] for i in range(10, 18)} | {1: story, 2: story, 3: story, 4: [*story, "More"]}
+
+
 def test_pages_of_the_table(spark, sf01):
     pages = {r["page_id"]: r for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     found = page_articles(spark, sf01).collect()

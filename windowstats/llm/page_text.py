@@ -1,10 +1,11 @@
 """Main text of web pages: the article without what surrounds it.
 
 A page becomes a list of lines, one for each block of its markup.  Pages of a
-host are put in order of their URL paths, and each is compared with the nearer
-of its two neighbours: what both show outside their articles, aligned by their
-longest common subsequence, comes from the site's frame and is deleted.  The
-markup settles the rest.  Lines of menus, headers, footers, sidebars, notices,
+host are put in order of their URL paths, and each is compared with the nearest
+page that has another text: what both show outside their articles, aligned by
+their longest common subsequence, comes from the site's frame and is deleted.
+Long lines are deleted only if most of the pages around have them, so versions
+of a story keep what they have in common.  The markup settles the rest.  Lines of menus, headers, footers, sidebars, notices,
 adverts, forms and comments go even if no other page has them, and lines inside
 an article stay even if its neighbour has the same article.
 
@@ -18,9 +19,10 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import chain
+from itertools import chain, groupby, islice, zip_longest
 from urllib.parse import urlsplit
 
 import xxhash
@@ -62,6 +64,10 @@ PLAIN_WORDS = set(
 #: A header inside an article names the article, so this word counts only outside.
 HEADER_WORD = "header"
 OPEN, ARTICLE, FRAMED = 0, 1, 2
+#: Letters from which a line is long, pages looked at on either side, and how many of them must have a long line of the frame.
+LONG_LINE = 80
+AROUND = 4
+LEAST_PAGES = 3
 
 
 def marked(names: str, words: set[str]) -> bool:
@@ -166,16 +172,16 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 
 def frame(lines: list[tuple[str, int]]) -> list[int]:
-    """Hashes of a page's lines outside its article."""
-    return [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text, kind in lines if kind != ARTICLE]
+    """Hashes of a page's unmarked lines outside its article, odd ones for long lines."""
+    return [(xxhash.xxh3_64_intdigest(text) - (1 << 63)) & ~1 | (len(text) >= LONG_LINE) for text, kind in lines if kind == OPEN]
 
 
 def article_text(lines: list[tuple[str, int]], neighbour: list[int]) -> str:
     """What is left of a page, given the frame of its neighbour."""
-    outside = [i for i, (_, kind) in enumerate(lines) if kind != ARTICLE]
-    shared = {outside[i] for i in shared_lines(frame(lines), neighbour)}
-    wanted = ARTICLE if len(outside) < len(lines) else OPEN
-    return "\n\n".join(text for i, (text, kind) in enumerate(lines) if kind == wanted and i not in shared)
+    if any(kind == ARTICLE for _, kind in lines):
+        return "\n\n".join(text for text, kind in lines if kind == ARTICLE)
+    shared = shared_lines(frame(lines), neighbour)
+    return "\n\n".join(text for i, text in enumerate(text for text, kind in lines if kind == OPEN) if i not in shared)
 
 
 FRAME_ROW = "page_id long, content long, host string, path string, frame array<long>"
@@ -203,20 +209,42 @@ def _pages(batches: Iterator[dict]) -> Iterator[dict]:
             yield dict(zip(batch, values))
 
 
-def _edges(batches: Iterator[dict]) -> Iterator[dict]:
-    """The first and last page of a partition."""
-    first = last = None
-    for page in _pages(batches):
-        first, last = first or page, page
-    for is_last, page in ((False, first), (True, last)):
-        if page:
-            yield {name: [value] for name, value in page.items()} | {"part": [TaskContext.get().partitionId()], "is_last": [is_last]}
+def _versions(pages: Iterator[dict]) -> Iterator[tuple[dict, list[tuple]]]:
+    """Each page that differs from the one before it, with the keys of the equal pages that follow."""
+    for _, equal in groupby(pages, key=lambda page: (page["host"], page["frame"])):
+        first = next(equal)
+        yield first, [(page["page_id"], page["content"]) for page in chain([first], equal)]
 
 
-def _nearest(page: dict, candidates: list[dict | None]) -> list[int]:
-    """Frame of the neighbour on the same host with the most alike path."""
-    same = [c for c in candidates if c and c["host"] == page["host"]]
-    return max(same, key=lambda c: len(os.path.commonprefix([c["path"], page["path"]])))["frame"] if same else []
+def _edges(batches: Iterator[dict]) -> Iterator[dict]:
+    """The first and last different pages of a partition."""
+    first, last = [], deque(maxlen=AROUND)
+    for page, _ in _versions(_pages(batches)):
+        if len(first) < AROUND:
+            first.append(page)
+        last.append(page)
+    for is_last, pages in ((False, first), (True, last)):
+        for place, page in enumerate(pages):
+            yield {name: [value] for name, value in page.items()} | {
+                "part": [TaskContext.get().partitionId()], "place": [place], "is_last": [is_last]
+            }
+
+
+def site_frame(page: dict, around: list[dict]) -> list[int]:
+    """The lines that ``page`` may share with its site, in the order of the nearest page with another text.
+
+    ``around`` has the pages before and after it, the nearest first.
+    """
+    own = set(page["frame"])
+    others = [(other, set(other["frame"])) for other in around if other["host"] == page["host"]]
+    others = [(other, lines) for other, lines in others if own - lines and lines - own]
+    if not others:
+        return []
+    have = Counter(chain.from_iterable(own & lines for _, lines in others))
+    story = {line for line in own if line & 1 and have[line] < max(LEAST_PAGES, len(others) // 2 + 1)}
+    alike = lambda other: len(os.path.commonprefix([other["path"], page["path"]]))
+    nearest, _ = max(others, key=lambda found: (not story & found[1], alike(found[0])))
+    return [line for line in nearest["frame"] if line not in story]
 
 
 def neighbour_frames(read: DataFrame) -> DataFrame:
@@ -225,23 +253,28 @@ def neighbour_frames(read: DataFrame) -> DataFrame:
     Pages are sorted by range, so that a host with very many pages spreads over
     many tasks; only hashes are sorted.
     """
-    order = ["host", "path", "page_id", "content"]
+    order = ["host", "path", "frame", "page_id", "content"]
     frames = checkpointed(map_rows(read, _frames, FRAME_ROW))
     ordered = checkpointed(frames.repartitionByRange(*order).sortWithinPartitions(*order))
-    edges = [row.asDict() for row in map_rows(ordered, _edges, f"{FRAME_ROW}, part int, is_last boolean").collect()]
-    before = {row["part"]: row for row in edges if row["is_last"]}
-    after = {row["part"]: row for row in edges if not row["is_last"]}
+    edges = [row.asDict() for row in map_rows(ordered, _edges, f"{FRAME_ROW}, part int, place int, is_last boolean").collect()]
+    edges.sort(key=lambda row: (row["part"], row["place"]))
+    before, after = ([row for row in edges if row["is_last"] == is_last] for is_last in (True, False))
 
     def pair(batches: Iterator[dict]) -> Iterator[dict]:
         part = TaskContext.get().partitionId()
-        previous = before.get(max((p for p in before if p < part), default=None))
-        following = after.get(min((p for p in after if p > part), default=None))
-        page = None
-        for coming in chain(_pages(batches), [following]):
-            if page:
-                yield {"page_id": [page["page_id"]], "content": [page["content"]], "neighbour": [_nearest(page, [previous, coming])]}
-                previous = page
-            page = coming
+        previous = deque([row for row in before if row["part"] < part][-AROUND:], AROUND)
+        following = [(row, []) for row in after if row["part"] > part][:AROUND]
+        coming = chain(_versions(_pages(batches)), following)
+        ahead = deque(islice(coming, AROUND + 1))
+        while ahead:
+            page, keys = ahead.popleft()
+            if not keys:
+                break
+            near = chain.from_iterable(zip_longest(reversed(previous), (other for other, _ in islice(ahead, AROUND))))
+            found = site_frame(page, [other for other in near if other])
+            yield {"page_id": [i for i, _ in keys], "content": [c for _, c in keys], "neighbour": [found] * len(keys)}
+            previous.append(page)
+            ahead.extend(islice(coming, 1))
 
     return map_rows(ordered, pair, "page_id long, content long, neighbour array<long>").dropDuplicates(["page_id", "content"])
 
