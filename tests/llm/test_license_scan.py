@@ -43,6 +43,27 @@ def test_changed_notices_and_odd_rows(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice in the documentation. {}THIS SOFTWARE IS PROVIDED"""
+GNU = """This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version."""
+
+
+@pytest.mark.parametrize("name,text", [
+    ("BSD-2-Clause", BSD.format("")),
+    ("BSD-3-Clause", BSD.format("3. Neither the name of Example nor the names of its contributors may be used to endorse or promote products. ")),
+    ("GPL-3.0", GNU.format("program", ":", "", ",", "3")), ("GPL-2.0", GNU.format("program", ";", "", ";", "2")),
+    ("LGPL-2.1", GNU.format("library", ";", "Lesser ", ";", "2.1")), ("AGPL-3.0", GNU.format("program", ":", "Affero ", ",", "3")),
+    ("GPL-3.0", "It is licensed under the GNU General Public License v3.0."), ("GPL-1.0", "Licensed under the GNU General Public License, version 1."),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the"
+            " above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to this work."),
+])
+def test_usual_notices(name, text):
+    assert [found[0] for found in Scanner(TEMPLATES, 0.8).scan(f"Some words before. {text} And after.")] == [name]
+
+
 def test_all_notices_of_the_table(spark, sf01):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()}
     plain = {i: sum(t.count(line) for line in ("General Public License, version 3.", "under CC BY-NC 4.0.", "under the MIT License.", "Apache License, Version 2.0.")) for i, t in texts.items()}

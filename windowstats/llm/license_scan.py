@@ -9,6 +9,10 @@ the share of the template's shingles that the window holds must be 0.8 or more.
 With 40 bands, a window a fifth of which is the notice is retrieved with a
 probability of 1 - 0.8 ** 40, over 0.9998.
 
+Related licenses share most of their notices.  The version named decides between
+those of GNU, and the clauses that follow between those of BSD.  Long license
+texts are known by their titles and first sentences.
+
 Words are runs of ASCII letters, digits and non-ASCII characters; ASCII letters
 are lower-cased.
 
@@ -38,7 +42,7 @@ TEMPLATES = [
             " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation"
             " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
                      " that the following conditions are met"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2."),
@@ -52,8 +56,80 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with"
+                   " the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION,"
+                   " AND DISTRIBUTION"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+            " provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it"
+             " and redistribute it freely, subject to the following restrictions"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and"
+                " accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute,"
+                " and transmit the Software"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "have dedicated all copyright and related and neighboring rights to this"
+                " software to the public domain worldwide."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
 ]
 
+#: Names by which short notices call a license.
+NAMES = {
+    "MIT": ["the MIT License", "the terms of the MIT License", "the MIT license (MIT)"],
+    "Apache-2.0": ["the Apache License 2.0", "the Apache 2.0 License", "the terms of the Apache License, Version 2.0", "Apache License v2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "the Modified BSD License"],
+    "ISC": ["the ISC License", "the terms of the ISC License"],
+    "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0", "the Mozilla Public License v2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "the Creative Commons Zero v1.0 Universal license"],
+    "Unlicense": ["the Unlicense license", "the terms of the Unlicense"],
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+GNU = [("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")]
+VERBS = ("licensed under", "released under", "distributed under", "available under")
+
+
+def full(version: str) -> str:
+    return version if "." in version else f"{version}.0"
+
+
+def usual_forms() -> Iterator[tuple[str, str]]:
+    """Headers of the GNU licenses, and short notices with each verb and name."""
+    names = dict(NAMES)
+    for code, words in CREATIVE_COMMONS.items():
+        long = f"Creative Commons {words} 4.0 International License"
+        names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a {long}", f"the {long}"]
+    for code, kind, version in GNU:
+        title, license = f"the GNU {kind}General Public License", f"{code}-{full(version)}"
+        names[license] = [
+            f"{title}, version {version}", f"{title} v{full(version)}", f"{title} v{version}", f"the terms of {title}, version {version}",
+            f"the terms of {title} v{full(version)}", f"the GNU {code} v{version}", f"the GNU {code} version {version}",
+        ]
+        start, publisher = "free software: you can redistribute it and/or modify it under the terms of", "as published by the Free Software Foundation"
+        yield license, f"{start} {title} {publisher}, either version {version} of the License, or (at your option) any later version"
+        yield license, f"{start} {title} {publisher}, version {version}"
+        yield license, f"{start} {title} version {version} {publisher}"
+    for license, called in names.items():
+        for name in called:
+            for verb in VERBS:
+                yield license, f"{verb} {name}"
+
+
+TEMPLATES += usual_forms()
+#: A version in or right after a notice of a GNU license.
+VERSION = re.compile(rb"\bv(?:ersion)?[^0-9a-z]*([1-9](?:\.[0-9])?)")
+#: Bytes after the first sentence of a BSD license in which its clauses lie.
+CLAUSES = 2500
+
 WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 40
@@ -102,11 +178,25 @@ class Template:
         words = Words(text)
         self.name = name
         self.shingles = {words.shingle(i) for i in range(len(words.hashes))}
+        self.hashes = set(words.hashes.tolist())
         self.width = words.width
         self.length = len(words.hashes)
         self.signature = signatures(words.hashes).min(axis=1)
 
 
+def decided(name: str, data: bytes, start: int, end: int, limit: int) -> str:
+    """The license of a notice by the words that tell it from its relatives, which lie before ``limit``."""
+    family = name.split("-")[0]
+    if family in ("GPL", "LGPL", "AGPL") and (version := VERSION.search(data[start : min(end + 12, limit)])):
+        return f"{family}-{full(version[1].decode())}"
+    if family == "BSD" and data[start:end].startswith(b"redistribution"):
+        clauses = b" ".join(WORD.findall(data[start : min(end + CLAUSES, limit)]))
+        if b"advertising materials mentioning" in clauses:
+            return "BSD-4-Clause"
+        return "BSD-3-Clause" if b"endorse or promote products" in clauses else "BSD-2-Clause"
+    return name
+
+
 class Scanner:
     """Finds templates in texts."""
 
@@ -115,6 +205,7 @@ class Scanner:
         self.classes: dict[tuple[int, int], list[Template]] = {}
         for template in (Template(*t) for t in templates):
             self.classes.setdefault((template.width, 1 << (template.length - 1).bit_length()), []).append(template)
+        self.known = np.array(sorted(set().union(*(t.hashes for own in self.classes.values() for t in own))), np.uint64)
 
     def scan(self, text: str) -> list[tuple[str, int, int, float]]:
         """License, first and last byte of each notice, and the share of its shingles."""
@@ -123,15 +214,24 @@ class Scanner:
             words = Words(text, width)
             if not len(words.hashes) or words.width < width:
                 continue
-            values = signatures(words.hashes)
-            for (own, size), templates in self.classes.items():
-                if own == width:
-                    found += self._class(words, values, size, templates)
+            # Most texts hold no template's shingles, and need no signatures.
+            places = np.minimum(np.searchsorted(self.known, words.hashes), len(self.known) - 1)
+            present = set(words.hashes[self.known[places] == words.hashes].tolist())
+            possible = {
+                size: held for (own, size), templates in self.classes.items() if own == width and present
+                and (held := [t for t in templates if len(t.hashes & present) / len(t.hashes) >= self.containment])
+            }
+            values = signatures(words.hashes) if possible else None
+            for size, templates in possible.items():
+                found += self._class(words, values, size, templates)
         best: list[tuple[str, int, int, float]] = []
         for notice in sorted(found, key=lambda x: (-x[3], x[1] - x[2], x[0])):
             if not any(notice[1] < end and start < notice[2] for _, start, end, _ in best):
                 best.append(notice)
-        return sorted(best, key=lambda x: x[1])
+        best.sort(key=lambda x: x[1])
+        data = text.encode("utf-8", "replace").lower() if best else b""
+        limits = [start for _, start, _, _ in best[1:]] + [len(data)]
+        return [(decided(name, data, start, end, limit), start, end, share) for (name, start, end, share), limit in zip(best, limits)]
 
     def _class(self, words: Words, values: np.ndarray, size: int, templates: list[Template]) -> Iterator[tuple]:
         """Notices of one class of lengths, from windows of two blocks of ``size`` shingles."""
