@@ -1,4 +1,4 @@
-"""Running maxima in arrival order, against a brute force on small rows."""
+"""Running maxima and places in an order, against a brute force on small rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from windowstats.operators.sequence import running_max_before
+from windowstats.operators.sequence import numbered, running_max_before
 
 
 def _brute_force(rows):
@@ -52,3 +52,16 @@ def test_blocks_of_one_row_are_refused(spark):
     df = spark.createDataFrame(ODD_ROWS, "pos bigint, v bigint")
     with pytest.raises(ValueError):
         running_max_before(df, "pos", "v", block_rows=1)
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_numbered_gives_places_without_gaps(spark, groups):
+    rows = [(None if i % 7 == 0 else "hot" if i % 3 else f"g{i % 5}", i * 7919 % 5003) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, k long").repartition(5)
+    found = {(r["g"], r["k"]): r["place"] for r in numbered(df, groups, ["k"]).collect()}
+    order = sorted(rows, key=lambda r: r[1])
+    expected, seen = {}, {}
+    for g, k in order:
+        key = g if groups else ""
+        expected[(g, k)] = seen[key] = seen.get(key, -1) + 1
+    assert found == expected

@@ -1,4 +1,8 @@
-"""Running aggregates in arrival order, computed without a single-task window.
+"""Running aggregates and places in an order, computed without a single-task window.
+
+``numbered`` gives each row its place within its group, however large the group
+is: rows are sorted into ranges, and each range starts where the earlier ones
+of the group end.
 
 A running maximum over a whole table ordered by a unique position (``seq``)
 is a prefix scan.  A window function ordered by ``seq`` with no partition key
@@ -19,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windowstats.settings import checkpointed
+
 DEFAULT_BLOCK_ROWS = 50_000
 
 
@@ -69,3 +75,26 @@ def _sized(carries: DataFrame, block_count: int) -> DataFrame:
 
 def _greatest_ignoring_nulls(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.greatest(a, b))
+
+
+def numbered(df: DataFrame, group_by: list[str], order_by: list[str], out_col: str = "place") -> DataFrame:
+    """Add ``out_col``: each row's place in its group, from 0, in ascending order.
+
+    Rows equal in all of ``order_by`` come in any order.  Nulls form a group and
+    come first.  The sorted rows are checkpointed, because a second sort could cut
+    the ranges elsewhere.
+    """
+    position = F.monotonically_increasing_id()
+    ranges = df.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+    rows = checkpointed(ranges.withColumn("_position", position)).withColumn("_range", F.shiftright("_position", 33))
+    parts = rows.groupBy(*group_by, "_range").agg(F.min("_position").alias("_first"), F.count("*").alias("_rows"))
+    # One row per range and group: at most as many in a window as there are ranges.
+    earlier = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        *[F.col(c).alias(f"_group_{c}") for c in group_by], F.col("_range").alias("_part"),
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+    )
+    same = F.col("_range") == F.col("_part")
+    for column in group_by:
+        same = same & rows[column].eqNullSafe(F.col(f"_group_{column}"))
+    return rows.join(starts, same).select(*df.columns, (F.col("_position") + F.col("_shift")).alias(out_col))
