@@ -79,6 +79,14 @@ def test_proofs_equal_a_plain_climb(spark, tmp_path, sizes):
     assert {r["doc_id"]: tuple(r)[1:] for r in found} == expected(rows)
 
 
+def test_climbers_of_a_node_are_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest, "MEETING", 2)
+    rows = documents({"a": 700, "b": 90})
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = manifest.document_proofs(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == expected(rows)
+
+
 def test_empty_table_and_repeated_rows(spark, tmp_path):
     rows = documents({"a": 3})
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/none/documents.parquet")

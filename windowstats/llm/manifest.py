@@ -11,7 +11,8 @@ for every higher node with its parent and the digests beside it.  ``climb`` is a
 recursive query over those rows.  It ascends from claimed leaves to the root,
 appends the digests beside the path, and folds each claim with them.  Leaves of
 one run share everything above it, so they climb together, each with its own
-fold.
+fold.  All of them meet near the root, so a node with many runs below it is
+stored once for every few thousand of them, and no task gets all of its climbers.
 
 Digests are lowercase hexadecimal SHA-256 texts, joined as such.  Places in a
 source come from a distributed sort, so a source may hold any share of the rows.
@@ -30,22 +31,29 @@ from pyspark.sql import functions as F
 
 from windowstats.operators.sequence import numbered
 from windowstats.plans.tables import table
-from windowstats.settings import work_dir
+from windowstats.settings import checkpointed, work_dir
 
 RUN = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+#: Runs that meet one stored copy of a higher node.
+MEETING = 4096
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The tree above the sources; those of the sources count from 0.
 TOP = -1
 
 
+NODE = "struct<tree: long, level: int, place: long>"
+LINK = f"node {NODE}, parent {NODE}, before string, after string, part long, parent_parts long"
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A stored tree.
 
     ``runs``: runs of leaves, with ``node``, ``lone`` and ``leaves`` (structs of
     ``place``, ``doc_id``, ``leaf``, ``claim``).  ``links``: ``node``, ``parent``
-    and the digests ``before`` and ``after`` it.  ``subroots``: ``tree``,
+    and the digests ``before`` and ``after`` it, once for each ``part`` of the runs
+    below the node; the parent has ``parent_parts``.  ``subroots``: ``tree``,
     ``source``, ``digest``.  ``root``: its ``node`` and ``digest``.
     """
 
@@ -73,11 +81,16 @@ def _joined(digests: Column) -> Column:
     return F.array_join(digests, "")
 
 
+def _parts(below: Column) -> Column:
+    return F.ceil(below / MEETING)
+
+
 def _ascend(nodes: DataFrame, level: int, folder: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Join ``nodes`` (tree, place, nodes, digest, source) in runs until each tree has one.
+    """Join ``nodes`` (tree, place, nodes, below, digest, source) in runs until each tree has one.
 
-    ``nodes`` is the number of nodes of the tree on its level.  Returns the last
-    nodes, with their ``node``, and the links of all others.
+    ``nodes`` is the number of nodes of the tree on its level, ``below`` the number
+    of leaf runs under the node.  Returns the last nodes, with their ``node``, and
+    the links of all others.
     """
     spark, tops, links = nodes.sparkSession, [], []
     widest = nodes.agg(F.max("nodes")).first()[0] or 0
@@ -87,22 +100,25 @@ def _ascend(nodes: DataFrame, level: int, folder: str) -> tuple[DataFrame, list[
             break
         run = F.expr(f"place div {RUN}")
         members = nodes.filter("nodes > 1").groupBy("tree", run.alias("run"), "nodes").agg(
-            F.sort_array(F.collect_list(F.struct("place", "digest"))).alias("members"), F.first("source").alias("source")
+            F.sort_array(F.collect_list(F.struct("place", "digest", "below"))).alias("members"),
+            F.sum("below").alias("below"), F.first("source").alias("source"),
         )
         path = f"{folder}/level-{level}"
         members.write.parquet(path)
         members = spark.read.parquet(path)
         digests = F.col("members.digest")
-        each = members.select("tree", "run", digests.alias("digests"), F.posexplode("members").alias("nth", "member"))
+        each = members.select("tree", "run", "below", digests.alias("digests"), F.posexplode("members").alias("nth", "member"))
         links.append(each.select(
             _node(F.col("tree"), level, F.col("member.place")).alias("node"),
             _node(F.col("tree"), level + 1, F.col("run")).alias("parent"),
             _joined(F.slice("digests", F.lit(1), F.col("nth"))).alias("before"),
             _joined(F.slice("digests", F.col("nth") + 2, F.lit(RUN))).alias("after"),
+            F.explode(F.sequence(F.lit(0).cast("long"), _parts(F.col("member.below")) - 1)).alias("part"),
+            _parts(F.col("below")).alias("parent_parts"),
         ))
         nodes = members.select(
             "tree", F.col("run").alias("place"), F.ceil(F.col("nodes") / RUN).alias("nodes"),
-            digest(_joined(digests)).alias("digest"), "source",
+            "below", digest(_joined(digests)).alias("digest"), "source",
         )
         widest, level = -(-widest // RUN), level + 1
     last = tops[0]
@@ -117,7 +133,7 @@ def build(leaves: DataFrame, folder: str) -> Manifest:
     ``claim`` is what ``climb`` is to check in place of the leaf; null means the leaf.
     """
     spark = leaves.sparkSession
-    ordered = numbered(leaves, ["source"], ["doc_id", "leaf"])
+    ordered = numbered(checkpointed(leaves), ["source"], ["doc_id", "leaf"])
     sources = numbered(ordered.groupBy("source").agg(F.count("*").alias("leaves")), [], ["source"], "tree")
     sources = sources.withColumnRenamed("source", "name").withColumnRenamed("leaves", "size")
     runs = (
@@ -130,7 +146,7 @@ def build(leaves: DataFrame, folder: str) -> Manifest:
     runs.write.parquet(f"{folder}/leaves")
     runs = spark.read.parquet(f"{folder}/leaves")
     first = runs.select(
-        "tree", F.col("run").alias("place"), F.ceil(F.col("size") / RUN).alias("nodes"),
+        "tree", F.col("run").alias("place"), F.ceil(F.col("size") / RUN).alias("nodes"), F.lit(1).cast("long").alias("below"),
         F.when(F.col("lone"), F.col("leaves")[0]["leaf"]).otherwise(digest(_joined(F.col("leaves.leaf")))).alias("digest"), "source",
     )
     subroots, links = _ascend(first, 1, f"{folder}/sources")
@@ -138,33 +154,33 @@ def build(leaves: DataFrame, folder: str) -> Manifest:
     subroots = spark.read.parquet(f"{folder}/subroots")
 
     top = subroots.select(
-        F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(subroots.count()).alias("nodes"), "digest", "source"
+        F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(subroots.count()).alias("nodes"),
+        "below", "digest", "source",
     )
     last, higher = _ascend(top, 0, f"{folder}/top")
     # A source's last node is a member of the top tree's first level.
     known = subroots.select(_node(F.lit(TOP), 0, F.col("tree")).alias("place_in_top"), F.col("node").alias("subroot"))
     entry = [
-        link.join(known, link["node"] == F.col("place_in_top")).select(F.col("subroot").alias("node"), "parent", "before", "after")
+        link.join(known, link["node"] == F.col("place_in_top")).drop("node", "place_in_top").withColumnRenamed("subroot", "node")
         for link in higher[:1]
     ]
     every = entry + higher[1:] + links
     stored = f"{folder}/links"
-    for part in every:
-        part.write.mode("append").parquet(stored)
-    schema = "node struct<tree: long, level: int, place: long>, parent struct<tree: long, level: int, place: long>, before string, after string"
-    linked = spark.read.schema(schema).parquet(stored) if every else spark.createDataFrame([], schema)
+    for link in every:
+        link.write.mode("append").parquet(stored)
+    linked = spark.read.schema(LINK).parquet(stored) if every else spark.createDataFrame([], LINK)
     root = last.select("node", "digest").first() if higher else subroots.select("node", "digest").first()
     return Manifest(runs, linked, subroots, root)
 
 
 CLIMB = """
-WITH RECURSIVE climb(run, node, folds, beside) AS (
-  SELECT node, node, folds, '' FROM {claims}
+WITH RECURSIVE climb(run, node, part, folds, beside) AS (
+  SELECT node, node, 0L, folds, '' FROM {claims}
   UNION ALL
-  SELECT c.run, l.parent,
+  SELECT c.run, l.parent, pmod(xxhash64(c.run), l.parent_parts),
          transform(c.folds, fold -> sha2(concat(l.before, fold, l.after), 256)),
          concat(c.beside, l.before, l.after)
-  FROM climb c JOIN {links} l ON c.node = l.node
+  FROM climb c JOIN {links} l ON c.node = l.node AND c.part = l.part
 )
 SELECT run, folds, beside FROM climb
 WHERE node.tree = {tree} AND node.level = {level} AND node.place = {place}
