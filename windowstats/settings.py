@@ -70,3 +70,14 @@ def checkpointed(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    Cuts the lineage as ``checkpointed`` does.  A table is compressed, so it takes
+    less space where rows are many or texts long.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
