@@ -2,7 +2,9 @@
 
 Texts are UTF-8 bytes.  Every byte goes that lies in a string of ``length``
 bytes which also starts anywhere else in the collection, the same document
-included.  No copy is spared, and strings never cross documents.
+included.  Strings never cross documents.  ``remove_repeats`` spares no copy.
+``drop_repeated_text`` spares the first one, by id and then by place, so every
+text stays in the collection once.
 
 1. Every string of ``length`` bytes is filed under its anchor: the place in it
    whose short string has the smallest hash.  Neighbouring strings mostly share
@@ -40,9 +42,11 @@ from pyspark.sql import functions as F
 
 from windowstats.llm.batches import map_rows
 from windowstats.plans.tables import table
-from windowstats.settings import checkpointed
+from windowstats.settings import stored
 
 LENGTH = 400
+#: Bytes of a passage of some 50 words, the least that ``drop_repeated_text`` cuts.
+PASSAGE = 250
 ANCHOR = 64
 #: Segments compared in one collection (about 30 MB), and the most of one anchor that may join it.
 COLLECTION = 20_000
@@ -110,11 +114,12 @@ def _segments(length: int, anchor: int, batches: Iterator[dict]) -> Iterator[dic
         yield out
 
 
-def repeated_columns(aligned: np.ndarray, length: int) -> np.ndarray:
+def repeated_columns(aligned: np.ndarray, length: int, spare_first: bool = False) -> np.ndarray:
     """Which strings of ``length`` repeat at the same column of another row.
 
-    ``aligned`` holds one text per row, as numbers.  Result: rows by columns
-    at which a string can start.  One round per column, from the last to the
+    ``aligned`` holds one text per row, as numbers.  With ``spare_first``, only
+    rows above count as others.  Result: rows by columns at which a string can
+    start.  One round per column, from the last to the
     first, keeps the rows sorted by what follows and the common prefix of each
     with the one before it.
     """
@@ -135,8 +140,13 @@ def repeated_columns(aligned: np.ndarray, length: int) -> np.ndarray:
         order = order[moved]
         if column <= columns - length:
             alike = common[1:-1] >= length
-            found[order[1:][alike], column] = True
-            found[order[:-1][alike], column] = True
+            if spare_first:
+                first = np.flatnonzero(np.append(True, ~alike))
+                highest = np.repeat(np.minimum.reduceat(order, first), np.diff(np.append(first, rows)))
+                found[order[order > highest], column] = True
+            else:
+                found[order[1:][alike], column] = True
+                found[order[:-1][alike], column] = True
     return found
 
 
@@ -150,11 +160,12 @@ def _align(batch: dict, length: int, anchor: int) -> tuple[np.ndarray, np.ndarra
     return aligned, first
 
 
-def _compare(length: int, anchor: int, frame):
+def _compare(length: int, anchor: int, spare_first: bool, frame):
     """The repeated strings of one collection as runs (first, number of strings)."""
+    frame = frame.sort_by([(name, "ascending") for name in ("id", "content", "start")])
     batch = {name: frame.column(name).to_pylist() for name in frame.schema.names}
     aligned, first = _align(batch, length, anchor)
-    found = repeated_columns(aligned, length)
+    found = repeated_columns(aligned, length, spare_first)
     ids, contents, starts, strings = [], [], [], []
     for row, column in enumerate(first):
         hits = found[row, column : column + batch["strings"][row]]
@@ -217,41 +228,50 @@ def _remove(length: int, batches: Iterator[dict]) -> Iterator[dict]:
         }
 
 
-def repeated_runs(read: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, collection: int = COLLECTION) -> DataFrame:
+def repeated_runs(
+    read: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, collection: int = COLLECTION, spare_first: bool = False
+) -> DataFrame:
     """Runs of repeated strings: ``id``, ``content``, ``start`` and number of ``strings``.
 
-    ``read`` has the columns ``id``, ``content`` and ``data`` of ``_rows``.
+    ``read`` has the columns ``id``, ``content`` and ``data`` of ``_rows``.  With
+    ``spare_first``, strings that occur nowhere before are left out.
     """
-    found = checkpointed(map_rows(read, partial(_segments, length, anchor), SEGMENT))
-    again = checkpointed(found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"))
-    shared = checkpointed(found.join(again, "anchor", "left_semi"))
-
-    kind = ["anchor", "whole"]
-    kinds = checkpointed(shared.groupBy(*kind).agg(F.count("*").alias("n"), F.min("id").alias("id")))
-    copies = shared.join(kinds.filter("n > 1").select(*kind), kind, "left_semi").select("id", "content", "start", "strings")
-
-    # Anchors with several kinds of segment, some of which occur only once.  One
-    # place of each kind stands for all of them.
+    found = stored(map_rows(read, partial(_segments, length, anchor), SEGMENT), "segments")
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    shared = stored(found.join(again, "anchor", "left_semi"), "shared-segments")
+
+    kind, place = ["anchor", "whole"], F.struct("id", "content", "start")
+    first = F.min(F.struct("id", "content", "start", "strings")).alias("first")
+    kinds = stored(shared.groupBy(*kind).agg(F.count("*").alias("n"), first), "segment-kinds")
+    copies = shared.join(kinds.filter("n > 1").select(*kind, "first"), kind)
+    if spare_first:
+        copies = copies.filter(place > F.struct("first.id", "first.content", "first.start"))
+    copies = copies.select("id", "content", "start", "strings")
+
+    # Anchors with several kinds of segment.  The first place of each kind stands for
+    # all of them.  Where no copy is spared, kinds that all occur again need no more.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"))
-    mixed = mixed.filter("kinds > 1 and fewest = 1").select("anchor", "kinds")
-    first = F.min(F.struct("content", "start", "strings")).alias("first")
-    members = shared.join(kinds.join(mixed, "anchor").select(*kind, "id", "kinds"), [*kind, "id"])
-    members = members.groupBy(*kind, "id", "kinds").agg(first).select("anchor", "kinds", "id", "first.*")
+    mixed = mixed.filter("kinds > 1" if spare_first else "kinds > 1 and fewest = 1").select("anchor", "kinds")
+    members = kinds.join(mixed, "anchor").select("anchor", "kinds", "first.*")
     wanted = members.groupBy("id", "content").agg(
         F.collect_list(F.struct("anchor", "kinds", "start", "strings")).alias("wanted")
     )
-    cut = checkpointed(
+    cut = stored(
         map_rows(
             read.join(wanted, ["id", "content"]), partial(_cut_segments, length, anchor),
             "id long, content long, anchor long, kinds long, start int, strings int, place int, data binary",
-        ).dropDuplicates(["id", "content", "start"])
+        ).dropDuplicates(["id", "content", "start"]),
+        "cut-segments",
     )
     few, many = cut.filter(F.col("kinds") <= collection), cut.filter(F.col("kinds") > collection)
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(few.count() * 2 // collection + 1))
-    compared = few.groupBy(bucket.alias("bucket")).applyInArrow(partial(_compare, length, anchor), RUN)
+    compared = few.groupBy(bucket.alias("bucket")).applyInArrow(partial(_compare, length, anchor, spare_first), RUN)
     strings = map_rows(many, partial(_strings, length), f"{RUN}, hash1 long, hash2 long")
-    often = strings.groupBy("hash1", "hash2").agg(F.count("*").alias("n")).filter("n > 1").select("hash1", "hash2")
-    counted = strings.join(often, ["hash1", "hash2"], "left_semi").select("id", "content", "start", "strings")
+    often = strings.groupBy("hash1", "hash2").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1")
+    counted = strings.join(often, ["hash1", "hash2"])
+    if spare_first:
+        counted = counted.filter(place > F.col("first"))
+    counted = counted.select("id", "content", "start", "strings")
     return copies.unionByName(compared).unionByName(counted)
 
 
@@ -278,13 +298,16 @@ def remove_repeats(
     )
 
 
-def drop_repeated_text(docs: DataFrame) -> DataFrame:
-    """The documents without their repeated passages, with all their columns.
+def drop_repeated_text(
+    docs: DataFrame, length: int = PASSAGE, anchor: int = ANCHOR, collection: int = COLLECTION
+) -> DataFrame:
+    """The documents without passages that occur before them, with all their columns.
 
-    Characters of which a cut leaves only some bytes go too.  ``n_chars``,
-    where there is one, is counted again.  Documents of which nothing is left go.
+    The first copy of each passage stays.  Characters of which a cut leaves only
+    some bytes go too.  ``n_chars``, where there is one, is counted again.
+    Documents of which nothing is left go.
     """
-    runs = repeated_runs(_rows(docs, "doc_id", "text"))
+    runs = repeated_runs(_rows(docs, "doc_id", "text"), length, anchor, collection, spare_first=True)
     by_row = runs.groupBy("id", "content").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
     keyed = docs.select(
         F.coalesce(F.col("doc_id"), F.lit(-1)).cast("long").alias("id"),
@@ -301,7 +324,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
             row, runs = batch.column("row"), batch.column("runs").to_pylist()
             columns = dict(zip(names, row.flatten()))
             data = [text.encode() for text in columns["text"].to_pylist()]
-            cut = next(_remove(LENGTH, iter([{"id": [], "content": [], "data": data, "runs": runs}])))
+            cut = next(_remove(length, iter([{"id": [], "content": [], "data": data, "runs": runs}])))
             texts = [kept.decode("utf-8", "ignore") for kept in cut["kept"]]
             columns["text"] = pa.array(texts, columns["text"].type)
             if "n_chars" in columns:
@@ -315,4 +338,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats somewhere, and a digest of what is left."""
     found = remove_repeats(table(spark, tables_dir, "documents"))
-    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text
+    )
