@@ -8,14 +8,22 @@ list is its result.
 
 Means of tables are the same for any partitioning and order of the input.
 Floating-point sums are not, so values are summed as decimals, in bands of
-magnitude that a decimal can hold.  A second aggregation, over one row per
-band, adds the bands in a fixed order.  Readings of a sensor mostly share a band.
+magnitude that a decimal can hold (``band_summary``).  A second aggregation, over
+one row per band, gathers them (``join_bands``), and ``with_mean`` adds them in a
+fixed order.  Readings of a sensor mostly share a band.  A stream may aggregate
+only once, so it takes the first step, and the rest is done on each of its batches.
+
+Summaries that still hold their bands are partial results: ``merge_partials``
+adds those of several batches, or of the finer windows in a coarser one, and
+gives what one summary of all their readings would.
 
 Readings without a publish time count at their payload's time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +33,7 @@ from windowstats.schemas import SUMMARY_COLUMNS
 # A band spans eleven powers of ten, the middle one 1e-5 to 1e6.  With up to 17 digits
 # a double in it has 21 decimals at most; sums have room for 1e10 readings.
 _BAND_POWERS = 11
-_BAND_VALUE = "decimal(28,21)"
+_BAND_VALUE, _BAND_SUM = "decimal(28,21)", "decimal(37,21)"
 
 
 def _band(value: Column) -> Column:
@@ -39,6 +47,9 @@ def _unit(band: Column) -> Column:
     return F.pow(F.lit(10.0), band * F.lit(_BAND_POWERS))
 
 
+PARTIAL_COLUMNS = [*SUMMARY_COLUMNS[:-1], "values", "totals", "not_finite"]
+
+
 def _windowed(readings: DataFrame, time_col: str, size: str, *keys: str | Column):
     if not readings.isStreaming:
         readings = with_clock(readings, time_col)
@@ -98,11 +109,11 @@ def group_summary(
 ) -> DataFrame:
     """Per window and id: first and last event time, record count and mean value.
 
-    Streams, which can aggregate only once in every output mode, and calls with
-    ``exact_scale`` take the mean of ``mean_value``.
+    Streams, which can aggregate only once, and calls with ``exact_scale`` take the
+    mean of ``mean_value``.
     """
     if not readings.isStreaming and exact_scale is None:
-        return _summary_by_bands(readings, time_col, size, order_by)
+        return with_mean(partial_summary(readings, time_col, size, order_by))
     first, last = first_last(order_by)
     return (
         _windowed(readings, time_col, size, "id")
@@ -116,19 +127,29 @@ def group_summary(
     )
 
 
-def _summary_by_bands(readings: DataFrame, time_col: str, size: str, order_by: str | None) -> DataFrame:
-    band, value = F.col("band"), F.col("value")
+def band_summary(
+    readings: DataFrame, time_col: str = "publish_time", size: str = DEFAULT_SIZE, order_by: str | None = None,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Per window, id and band of magnitude: times, counts, the sum of the values and ``extra`` aggregates."""
+    value = F.col("value")
     first, last = first_last(order_by)
     arrival = [] if order_by is None else [F.min(order_by).alias("lowest"), F.max(order_by).alias("highest")]
-    bands = _windowed(readings, time_col, size, "id", _band(value).alias("band")).agg(
+    return _windowed(readings, time_col, size, "id", _band(value).alias("band")).agg(
         first.alias("first_ts"),
         last.alias("last_ts"),
         *arrival,
         F.count(F.lit(1)).alias("records"),
         F.count(value).alias("values"),
         F.sum((value / _unit(_band(value))).cast(_BAND_VALUE)).alias("total"),
-        F.avg(value).alias("plain"),
+        F.sum(value).alias("plain"),
+        *extra,
     )
+
+
+def join_bands(bands: DataFrame, order_by: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
+    """Gather the rows of ``band_summary`` into one partial result per window and id."""
+    band = F.col("band")
     groups = bands.groupBy("window", "id").agg(
         (F.min("first_ts") if order_by is None else F.min_by("first_ts", "lowest")).alias("first_ts"),
         (F.max("last_ts") if order_by is None else F.max_by("last_ts", "highest")).alias("last_ts"),
@@ -136,12 +157,43 @@ def _summary_by_bands(readings: DataFrame, time_col: str, size: str, order_by: s
         F.sum("values").alias("values"),
         F.sort_array(F.collect_list(F.when(band.isNotNull(), F.struct("band", "total")))).alias("totals"),
         F.max(F.when(band.isNull(), F.col("plain"))).alias("not_finite"),
+        *extra,
     )
+    return groups.select(*_window_columns(), *[c for c in groups.columns if c != "window"])
+
+
+def partial_summary(
+    readings: DataFrame, time_col: str = "publish_time", size: str = DEFAULT_SIZE, order_by: str | None = None
+) -> DataFrame:
+    """Per window and id, what ``merge_partials`` and ``with_mean`` need."""
+    return join_bands(band_summary(readings, time_col, size, order_by), order_by)
+
+
+def merge_partials(partials: DataFrame, size: str | None = None) -> DataFrame:
+    """Add partial results of the same window and id, or of all windows within each one of ``size``."""
+    window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")) if size is None else F.window("window_start", size)
+    every = F.flatten(F.collect_list("totals"))
+
+    def added(band: Column) -> Column:
+        same = F.filter("every", lambda t: t["band"].eqNullSafe(band))
+        total = F.aggregate(same, F.lit(0).cast(_BAND_SUM), lambda s, t: (s + t["total"].cast(_BAND_SUM)).cast(_BAND_SUM))
+        return F.struct(band.alias("band"), total.cast("decimal(38,21)").alias("total"))
+
+    merged = partials.groupBy(window.alias("window"), "id").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("records").alias("records"),
+        F.sum("values").alias("values"), every.alias("every"), F.sum("not_finite").alias("not_finite"),
+    )
+    totals = F.transform(F.array_sort(F.array_distinct(F.col("every.band"))), added)
+    return merged.withColumn("totals", totals).select(*_window_columns(), *PARTIAL_COLUMNS[2:])
+
+
+def with_mean(partials: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The group summary of partial results, with ``extra`` columns kept."""
     mean = F.aggregate(
         "totals", F.lit(0.0), lambda sum_, t: sum_ + t["total"].cast("double") / F.col("values") * _unit(t["band"])
     )
     finite = F.when(F.col("values") > 0, mean)
-    return groups.withColumn("mean", F.coalesce("not_finite", finite)).select(*_window_columns(), *SUMMARY_COLUMNS[2:])
+    return partials.withColumn("mean", F.coalesce("not_finite", finite)).select(*SUMMARY_COLUMNS, *extra)
 
 
 def group_counts(

@@ -95,14 +95,10 @@ def archive_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of payload time and sensor: counts, NaN count, mean, first and last time."""
-    readings = tables.readings(spark, tables_dir)
-    return readings.groupBy(window_start_of("event_time", DAY).alias("window_start"), "id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.isnan("value")).alias("nan_values"),
-        F.avg("value").alias("mean"),
-        F.min("event_time").alias("first_ts"),
-        F.max("event_time").alias("last_ts"),
-    )
+    nan = F.count_if(F.isnan("value")).alias("nan_values")
+    bands = aggregate.band_summary(tables.readings(spark, tables_dir), "event_time", "1 day", extra=[nan])
+    days = aggregate.with_mean(aggregate.join_bands(bands, extra=[F.sum("nan_values").alias("nan_values")]), ["nan_values"])
+    return days.select("window_start", "id", "records", "nan_values", "mean", "first_ts", "last_ts")
 
 
 def archive_sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

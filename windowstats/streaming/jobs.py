@@ -13,10 +13,13 @@ mode and sinks that survive restarts:
   from the checkpoint neither loses nor repeats rows.  All groups of a window
   close in the same batch, so the window counts written beside them equal
   the sum of their records.
-* ``start_accumulating_stats`` emits, after every batch, the whole summary so
-  far of every changed group (update mode).  The sink keeps every emission
-  with its batch id; ``read_latest`` resolves the newest row per key, which is
-  the merged summary table.
+* ``start_accumulating_stats`` emits, after every batch, what changed in the
+  summary so far (update mode).  The sink keeps every emission with its batch id;
+  ``read_latest`` resolves the newest state of each group.
+
+Means are those of batch summaries: the stream sums values in bands of magnitude,
+and each batch of its output, which holds all bands of a closed window, is turned
+into summaries before it is written.
 """
 
 from __future__ import annotations
@@ -28,9 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windowstats.operators import aggregate, ingest
-from windowstats.operators.windows import DEFAULT_SIZE
-
-SUMMARY_KEYS = ["window_start", "id"]
+from windowstats.operators.windows import DEFAULT_SIZE, with_clock
 
 
 @dataclass
@@ -53,30 +54,26 @@ class WindowStatsQueries:
             q.stop()
 
 
-def watermarked_summary(
-    readings: DataFrame,
-    time_col: str = "publish_time",
-    size: str = DEFAULT_SIZE,
-    lateness: str = "0 seconds",
-    exact_scale: int | None = None,
-) -> DataFrame:
-    """Windowed group summary with late readings dropped after ``lateness``.
+def watermarked(readings: DataFrame, time_col: str = "publish_time", lateness: str = "0 seconds") -> DataFrame:
+    """Readings of which a windowed aggregation drops the late ones.
 
     A reading is late once the watermark (largest time seen minus
     ``lateness``) has passed the end of its window.
     """
-    return aggregate.group_summary(
-        readings.withWatermark(time_col, lateness), time_col=time_col, size=size, exact_scale=exact_scale
-    )
+    return with_clock(readings, time_col).withWatermark(time_col, lateness)
 
 
 def _reading_columns(messages: DataFrame) -> list[str]:
     return [c for c in ("publish_time", "id", "event_time", "value") if c in messages.columns or c != "publish_time"]
 
 
-def _summary_batch_writer(out_dir: str):
+def _from_bands(bands: DataFrame) -> DataFrame:
+    return aggregate.with_mean(aggregate.join_bands(bands))
+
+
+def _summary_batch_writer(out_dir: str, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = finish(batch).persist()
         try:
             batch.write.mode("overwrite").parquet(f"{out_dir}/group_summary/batch_id={batch_id}")
             counts = batch.groupBy("window_start", "window_end").agg(F.sum("records").alias("elements"))
@@ -133,11 +130,15 @@ def start_window_stats(
     folders resumes where the previous run stopped.
     """
     readings = ingest.parse_messages(messages, _reading_columns(messages))
-    summary = watermarked_summary(readings, time_col, size, lateness, exact_scale)
+    readings = watermarked(readings, time_col, lateness)
+    if exact_scale is None:
+        summary, finish = aggregate.band_summary(readings, time_col, size), _from_bands
+    else:
+        summary, finish = aggregate.group_summary(readings, time_col, size, exact_scale=exact_scale), lambda batch: batch
     summaries = (
         summary.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/group_summary")
-        .foreachBatch(_summary_batch_writer(out_dir))
+        .foreachBatch(_summary_batch_writer(out_dir, finish))
         .start()
     )
     dead = None
@@ -217,9 +218,8 @@ def start_accumulating_stats(
     them into the summary table.
     """
     readings = ingest.parse_messages(messages, _reading_columns(messages))
-    if lateness is not None:
-        readings = readings.withWatermark(time_col, lateness)
-    summary = aggregate.group_summary(readings, time_col=time_col, size=size)
+    readings = with_clock(readings, time_col) if lateness is None else watermarked(readings, time_col, lateness)
+    summary = aggregate.band_summary(readings, time_col, size)
     return (
         summary.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/updates")
@@ -233,14 +233,13 @@ def read_batches(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def read_latest(spark, path: str, keys: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """The newest row per key of a per-batch upsert log: the merged table.
+def read_latest(spark, path: str) -> DataFrame:
+    """The newest summary per window and id of an update log.
 
-    An aggregate (``max_by`` on the batch id) with constant state per key, so
-    a key updated in many batches is combined map-side.
+    An aggregate (``max_by`` on the batch id) with constant state per group and
+    band, so a group updated in many batches is combined map-side.
     """
-    keys = keys or SUMMARY_KEYS
     log = spark.read.parquet(path)
-    cols = columns or [c for c in log.columns if c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id").alias("r"))
-    return latest.select(*keys, "r.*").select(*cols)
+    keys = ["window", "id", "band"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in log.columns if c not in (*keys, "batch_id")]), "batch_id").alias("r"))
+    return _from_bands(latest.select(*keys, "r.*"))
