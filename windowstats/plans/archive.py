@@ -7,6 +7,8 @@ included.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from windowstats.functions.formatting import reading_payload
 from windowstats.operators import aggregate, gaps, ingest, quality
 from windowstats.operators.windows import window_start_of
 from windowstats.plans import tables
-from windowstats.settings import work_dir
-from windowstats.sources.messages import read_messages
-from windowstats.sources.sinks import append_messages, write_messages
+from windowstats.settings import stored, work_dir
+from windowstats.sources.messages import lines_as_messages, read_messages
+from windowstats.sources.sinks import append_messages, write_messages, write_table
 
 DAY = 86_400 * 1_000_000
 QUANTILE_ACCURACY = 10_000
+#: Window sizes of the rollup in seconds; each is a multiple of the one before.
+ROLLUP_SIZES = (10, 60, 3_600, 86_400)
 
 # The result of archive_window_stats stated in SQL for DuckDB over the readings table.
 ARCHIVE_WINDOW_STATS_SQL = """
@@ -169,3 +173,59 @@ def append_exports(spark: SparkSession, tables_dir: str, origin: str = "python-s
     parsed = ingest.parse_messages(read_messages(spark, out), columns)
     export = F.when(F.col("seq") < second, 1).otherwise(2).alias("export")
     return parsed.select(export, *columns[:-1], F.col("attributes")["origin"].alias("origin"))
+
+
+def rollup_window_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statistics per sensor for windows of 10 seconds, a minute, an hour and a day.
+
+    Writes ``<out_dir>/size=<seconds>``, one table of partial results per size, each
+    made from the next finer one.  The partial results keep exact sums, so every
+    reading weighs the same in a coarse mean.
+    """
+    out = out_dir or work_dir(spark, "rollup")
+    partials = aggregate.partial_summary(tables.readings(spark, tables_dir), "event_time", f"{ROLLUP_SIZES[0]} seconds")
+    levels = []
+    for seconds in ROLLUP_SIZES:
+        if levels:
+            partials = aggregate.merge_partials(partials, f"{seconds} seconds")
+        write_table(partials, f"{out}/size={seconds}")
+        partials = spark.read.parquet(f"{out}/size={seconds}")
+        levels.append(aggregate.with_mean(partials).select(F.lit(seconds).cast("long").alias("size_s"), "*"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _faults(classified: DataFrame, source: str) -> DataFrame:
+    position = "seq" if source == "messages" else "line_no"
+    path = F.lit(None).cast("string") if source == "messages" else F.col("path")
+    return classified.where(F.col("exception_type").isNotNull()).select(
+        F.lit(source).alias("source"), path.alias("path"), F.col(position).alias("position"), "payload", "exception_type"
+    )
+
+
+def build_reading_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One archive of all readings from messages, landed files and earlier loads.
+
+    Rows that agree in id, time and value are one reading, however often it
+    arrived: ``copies`` counts them, and ``publish_time`` is the earliest known.
+    NaN equals NaN, and -0.0 equals 0.0.  Writes ``<out_dir>/readings`` and
+    ``<out_dir>/dead_letters`` (``source``, ``path``, ``position``, ``payload`` and
+    error class); a rerun replaces both.
+    """
+    out = out_dir or work_dir(spark, "reading-archive")
+    parsed = ["id", "event_time", "value", "publish_time"]
+    sources = {
+        "messages": (tables.messages(spark, tables_dir), ["seq"]),
+        "raw_lines": (lines_as_messages(tables.raw_lines(spark, tables_dir)), ["path", "line_no"]),
+    }
+    classified = {
+        name: stored(ingest.without_valid_payloads(ingest.classify_payloads(rows, [*place, "payload", *parsed, "exception_type"])), name)
+        for name, (rows, place) in sources.items()
+    }
+    readings = tables.readings(spark, tables_dir).select(*parsed)
+    for rows in classified.values():
+        readings = readings.unionByName(ingest.valid_readings(rows, parsed))
+    same = ["id", "event_time", (F.col("value") + F.lit(0.0)).alias("value")]
+    archive = readings.groupBy(*same).agg(F.min("publish_time").alias("publish_time"), F.count(F.lit(1)).alias("copies"))
+    write_table(archive, f"{out}/readings")
+    write_table(_faults(classified["messages"], "messages").unionByName(_faults(classified["raw_lines"], "raw_lines")), f"{out}/dead_letters")
+    return spark.read.parquet(f"{out}/readings")

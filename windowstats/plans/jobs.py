@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from windowstats.operators import aggregate, ingest
+from windowstats.operators.lateness import with_lateness
+from windowstats.operators.repair import Repairs, repair
 from windowstats.operators.taps import tap
+from windowstats.operators.windows import with_clock
 from windowstats.plans import tables
 from windowstats.schemas import DEAD_LETTER_COLUMNS, PARSED_COLUMNS
-from windowstats.settings import work_dir
+from windowstats.settings import stored, work_dir
 from windowstats.sources.sinks import write_fanout, write_table
+from windowstats.streaming.live_tables import summary_table
 
 _CLASSIFIED_FOR_OUTPUTS = list(dict.fromkeys(PARSED_COLUMNS + DEAD_LETTER_COLUMNS + ["exception_type"]))
 _CLASSIFIED_FOR_OUTPUTS.remove("element")
@@ -89,3 +93,65 @@ def tap_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     write_fanout(ingest.without_valid_payloads(classified), {f"{out}/readings": valid_branch, f"{out}/dead_letters": dead_branch})
     rows = [(label, int(obs.get["rows"])) for label, obs in taps.items()]
     return spark.createDataFrame(rows, "label string, rows bigint")
+
+
+def correct_late_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct the published window statistics that late readings have made wrong.
+
+    ``<out_dir>`` is a merged table: its first batch holds the statistics of the
+    readings that were on time, as a stream would have published them, the second
+    what the late readings add to theirs.  Other groups stay as they are, and a
+    second correction changes nothing.  Returns the corrected groups, before and after.
+    """
+    out = out_dir or work_dir(spark, "corrected-windows")
+    columns = ["seq", "publish_time", "id", "event_time", "value"]
+    readings = with_clock(ingest.parse_messages(tables.messages(spark, tables_dir), columns), "publish_time")
+    readings = stored(readings, "readings")
+    marked = stored(with_lateness(readings).select(*columns, "late"), "marked-readings")
+    results = summary_table(spark, out)
+    published = stored(aggregate.partial_summary(marked.where("not late")), "published-groups")
+    results.add(published, 0)
+    late = stored(aggregate.partial_summary(marked.where("late")), "late-groups")
+
+    keys = ["window_start", "id"]
+    before = aggregate.with_mean(published.join(late.select(*keys), keys, "left_semi")).select(
+        *keys, F.col("records").alias("records_before"), F.col("mean").alias("mean_before")
+    )
+    results.add(late, 1)
+    after = aggregate.with_mean(results.read().join(late.select(*keys), keys, "left_semi"))
+    return (
+        after.join(late.select(*keys, F.col("records").alias("late")), keys).join(before, keys, "left")
+        .select(
+            "window_start", "window_end", "id", "late", F.coalesce("records_before", F.lit(0)).alias("records_before"),
+            F.col("records").alias("records_after"), "mean_before", F.col("mean").alias("mean_after"), "first_ts", "last_ts",
+        )
+    )
+
+
+REPAIRED = "seq long, message_id string, publish_time timestamp, id long, event_time timestamp, value double, exception_type string"
+
+
+def replay(spark: SparkSession, out_dir: str, repairs: Repairs = Repairs()) -> DataFrame:
+    """Move the dead letters that can be repaired to the readings of an ingestion job.
+
+    Appends to ``<out_dir>/readings``, with the former ``exception_type``, and writes
+    what stays quarantined to ``<out_dir>/quarantine``.  The readings table alone
+    says which messages were moved, so a replay that is interrupted or run again
+    adds no message twice.  Returns all repaired readings.
+    """
+    dead = spark.read.parquet(f"{out_dir}/dead_letters")
+
+    def moved() -> DataFrame:
+        return spark.read.schema(REPAIRED).parquet(f"{out_dir}/readings").where("exception_type is not null")
+
+    fresh = stored(repair(dead.join(moved(), "seq", "left_anti"), repairs), "repaired")
+    fresh.write.mode("append").parquet(f"{out_dir}/readings")
+    write_table(dead.join(moved(), "seq", "left_anti"), f"{out_dir}/quarantine")
+    return moved()
+
+
+def replay_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the messages, then repair dead letters that known publisher faults caused."""
+    out = out_dir or work_dir(spark, "replay")
+    ingest_messages(spark, tables_dir, out)
+    return replay(spark, out)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windowstats.operators import ingest
-from windowstats.operators.sequence import running_max_before
-from windowstats.operators.windows import window_start_of
+from windowstats.operators.lateness import with_lateness
+from windowstats.operators.windows import tumbling_window, window_start_of
 from windowstats.plans import tables
 from windowstats.settings import checkpointed
 
@@ -22,6 +22,8 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 WINDOW = 10 * SECOND
+#: Seconds a window may wait for stragglers, as window_completeness compares them.
+WAITS = (0, 1, 10, 60, 600, 3_600, 21_600)
 
 # percentile_approx accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -148,12 +150,38 @@ def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = ingest.parse_messages(tables.messages(spark, tables_dir), ["seq", "message_id", "id", "publish_time"])
     # The prefix scan reads its input more than once; parse the payloads once.
     readings = checkpointed(readings)
-    with_mark = running_max_before(readings, "seq", "publish_time", "watermark")
-    p = F.unix_micros("publish_time")
-    window_end = F.timestamp_micros(p - F.pmod(p, F.lit(WINDOW)) + F.lit(WINDOW))
-    behind = F.greatest(F.lit(0).cast("long"), F.unix_micros("watermark") - p)
+    behind = F.greatest(F.lit(0).cast("long"), F.unix_micros("watermark") - F.unix_micros("publish_time"))
     return (
-        with_mark.withColumn("window_end", window_end)
-        .where(F.col("window_end") <= F.col("watermark"))
+        with_lateness(readings)
+        .where("late")
         .select("seq", "message_id", "id", "publish_time", "window_end", "watermark", behind.alias("behind"))
     )
+
+
+def window_completeness(spark: SparkSession, tables_dir: str, waits: tuple[int, ...] = WAITS) -> DataFrame:
+    """How complete 10-second windows are after waiting for stragglers, per wait in seconds.
+
+    A reading arrives when the delivery log says, or at its publish time where the
+    log lacks it, and is in time if that is before its window's end plus the wait.
+    """
+    readings = ingest.parse_messages(tables.messages(spark, tables_dir), ["seq", "publish_time"])
+    log = tables.table(spark, tables_dir, "arrivals").groupBy("seq").agg(F.min("arrival_time").alias("arrival_time"))
+    delay = F.unix_micros(F.coalesce("arrival_time", "publish_time")) - F.unix_micros("window.end")
+    windows = (
+        readings.join(log, "seq", "left").withColumn("window", tumbling_window("publish_time"))
+        .groupBy("window")
+        .agg(F.count(F.lit(1)).alias("readings"), *[F.count_if(delay < w * 1_000_000).alias(f"in_{w}") for w in waits])
+    )
+    total = windows.agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"), F.count(F.lit(1)).alias("windows"),
+        *[F.coalesce(F.sum(f"in_{w}"), F.lit(0)).alias(f"in_{w}") for w in waits],
+        *[F.count_if(F.col(f"in_{w}") == F.col("readings")).alias(f"complete_{w}") for w in waits],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(w).cast("long").alias("wait_s"), F.col(f"in_{w}").alias("in_time"), F.col(f"complete_{w}").alias("complete"))
+        for w in waits
+    ])
+    share = F.try_divide(F.col("in_time"), F.col("readings"))
+    return total.select("readings", "windows", F.inline(rows)).select(
+        "wait_s", "readings", "in_time", share.alias("share"), "windows", "complete"
+    )
