@@ -238,6 +238,7 @@ def repeated_runs(
     """
     found = stored(map_rows(read, partial(_segments, length, anchor), SEGMENT), "segments")
     again = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    again = stored(again, "repeated-anchors")
     shared = stored(found.join(again, "anchor", "left_semi"), "shared-segments")
 
     kind, place = ["anchor", "whole"], F.struct("id", "content", "start")
