@@ -22,11 +22,12 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ENTRY = "version long, first long, last long"
 
 
-def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or no rows where nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

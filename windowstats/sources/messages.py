@@ -6,7 +6,7 @@ backfill over the same folder see the same columns and types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,11 +77,21 @@ def _with_file_columns(files: DataFrame) -> DataFrame:
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON-lines files as (path, line_no, value, file_time).
 
-    Each file is read whole, then split at newlines, because line numbers
-    exist only within a file.  A trailing newline ends the last line rather
-    than starting an empty one; carriage returns stay part of the line.
+    Spark reads a large file in byte ranges, each in a task of its own.  The lines
+    of each range are counted, and a range's numbers go on where the earlier ones
+    of its file end.  A trailing newline ends the last line rather than starting an
+    empty one; carriage returns stay part of the line.
     """
-    return _file_lines(_with_file_columns(spark.read.text(path, wholetext=True)))
+    meta = F.col("_metadata")
+    lines = spark.read.text(path, lineSep="\n").select(
+        meta["file_path"].alias("path"), meta["file_modification_time"].alias("file_time"),
+        meta["file_block_start"].alias("_range"), F.monotonically_increasing_id().alias("_at"), "value",
+    )
+    ranges = lines.groupBy("path", "_range").agg(F.min("_at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1
+    numbered = lines.join(ranges.select("path", "_range", shift.alias("shift")), ["path", "_range"])
+    return numbered.select("path", (F.col("_at") + F.col("shift")).alias("line_no"), "value", "file_time")
 
 
 def read_landed_line_stream(

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from windowstats.functions.formatting import reading_payload
+from windowstats.operators.sequence import numbered
 from windowstats.schemas import MESSAGE
-from windowstats.sources.messages import read_messages
+from windowstats.sources.merged_table import read_if_there
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -23,14 +24,14 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def encode_messages(readings: DataFrame, origin: str, first_seq: int = 0) -> DataFrame:
+def encode_messages(readings: DataFrame, origin: str, first_seq: int = 0, seq: Column | None = None) -> DataFrame:
     """Typed readings as broker messages carrying an ``origin`` attribute.
 
     ``seq`` and ``message_id`` are positions from ``first_seq`` on, unique
-    within this export; the publish time is the reading's own, or its payload
-    time where it has none.
+    within this export, or ``seq`` where given; the publish time is the reading's
+    own, or its payload time where it has none.
     """
-    seq = F.monotonically_increasing_id() + F.lit(first_seq).cast("long")
+    seq = F.monotonically_increasing_id() + F.lit(first_seq).cast("long") if seq is None else seq
     return readings.select(
         seq.alias("seq"),
         seq.cast("string").alias("message_id"),
@@ -60,13 +61,50 @@ def append_messages(readings: DataFrame, path: str, origin: str) -> int:
     return first_seq
 
 
+def start_publisher(
+    readings: DataFrame, path: str, checkpoint: str, origin: str, publisher: int, publishers: int, once: bool = False
+) -> StreamingQuery:
+    """Add a stream of typed readings to the message table at ``path``, each exactly once.
+
+    Up to ``publishers`` streams, numbered from 0, may write at the same time: each
+    takes every ``publishers``-th ``seq``.  Within one, a batch's numbers follow those
+    of its earlier batches.  A batch that is complete is never written again, so
+    messages keep their ``seq`` and ``message_id`` through retries and restarts.
+    With ``once`` the query ends when everything that is there has been read.
+    """
+    if not 0 <= publisher < publishers:
+        raise ValueError("publishers are numbered from 0")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, batch_id, path, origin, publisher, publishers)
+
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if once else writer).start()
+
+
+def publish_batch(batch: DataFrame, batch_id: int, path: str, origin: str, publisher: int, publishers: int) -> None:
+    """Write one batch of a publisher, unless it is there already.
+
+    A record of the batch, written after its messages, says that it is complete and
+    where the next one's numbers begin.  A batch without one is written again.
+    """
+    spark, records = batch.sparkSession, f"{path}/_batches/publisher={publisher}"
+    last, first = read_if_there(spark, records, "batch_id long, next long").agg(F.max("batch_id"), F.max("next")).first()
+    if last is not None and last >= batch_id:
+        return
+    first = first or 0
+    placed = numbered(batch, [], ["event_time", "id", "value"], "place")
+    seq = (F.col("place") + F.lit(first)) * F.lit(publishers) + F.lit(publisher)
+    messages = encode_messages(placed, origin, seq=seq)
+    target = f"{path}/publisher={publisher}/batch_id={batch_id}"
+    messages.write.mode("overwrite").parquet(target)
+    following = first + read_if_there(spark, target, MESSAGE).count()
+    record = spark.createDataFrame([(batch_id, following)], "batch_id long, next long")
+    record.coalesce(1).write.mode("append").parquet(records)
+
+
 def _next_seq(spark: SparkSession, path: str) -> int:
-    try:
-        last = read_messages(spark, path).agg(F.max("seq")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
+    last = read_if_there(spark, path, MESSAGE).agg(F.max("seq")).first()[0]
     return 0 if last is None else last + 1
 
 

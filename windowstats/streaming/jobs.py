@@ -26,12 +26,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windowstats.operators import aggregate, ingest
+from windowstats.operators.taps import tap
 from windowstats.operators.windows import DEFAULT_SIZE, with_clock
+from windowstats.schemas import DEAD_LETTER_COLUMNS, PARSED_COLUMNS
+from windowstats.sources.sinks import write_fanout, write_table
 
 
 @dataclass
@@ -149,6 +152,42 @@ def start_window_stats(
     return WindowStatsQueries(summaries, dead)
 
 
+def start_counted_ingest(
+    messages: DataFrame, out_dir: str, checkpoint: str, time_col: str = "publish_time", once: bool = False
+) -> StreamingQuery:
+    """Ingest a stream and keep a table of what each batch held.
+
+    Writes ``readings``, ``dead_letters`` and ``metrics`` under ``out_dir``, each with
+    one folder per batch.  The counts are taken while the rows are written, without
+    another pass: per batch the ``rows`` of ``input``, ``valid`` and ``dead``, and the
+    earliest ``time_col``.  With ``once`` the query ends with what is there.
+    """
+    columns = [c for c in dict.fromkeys([*PARSED_COLUMNS, *DEAD_LETTER_COLUMNS, "exception_type", time_col]) if c != "element"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        taps: dict[str, Observation] = {}
+
+        def tapped(label: str, rows: DataFrame, *metrics: Column) -> DataFrame:
+            rows, taps[label] = tap(rows, f"{label}-{batch_id}", *metrics)
+            return rows
+
+        source = tapped("input", batch, F.min(time_col).alias("first_time"))
+        write_fanout(
+            ingest.without_valid_payloads(ingest.classify_payloads(source, columns)),
+            {
+                f"{out_dir}/readings/batch_id={batch_id}": lambda c: tapped("valid", ingest.valid_readings(c)),
+                f"{out_dir}/dead_letters/batch_id={batch_id}": lambda c: tapped("dead", ingest.rejected_messages(c)),
+            },
+        )
+        first = taps["input"].get["first_time"]
+        counts = [(first, label, int(observed.get["rows"])) for label, observed in taps.items()]
+        metrics = batch.sparkSession.createDataFrame(counts, "first_time timestamp, label string, rows long")
+        write_table(metrics.coalesce(1), f"{out_dir}/metrics/batch_id={batch_id}")
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if once else writer).start()
+
+
 def gateway_health(
     messages: DataFrame, size: str = "1 minute", lateness: str = "0 seconds"
 ) -> DataFrame:
