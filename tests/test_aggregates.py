@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -233,3 +235,12 @@ def test_reconciliation_finds_what_differs(spark):
     assert all(r.agree for r in summaries.reconcile(counts, summary).collect())
     missing = summaries.reconcile(counts, summary.where("id <> 1")).where("NOT agree").collect()
     assert [(r.elements, r.group_records) for r in missing] == [(5, 2)]
+
+
+def test_means_round_by_their_exact_value(spark):
+    rng = random.Random(1)
+    values = [1.0005, -1.0005, 2.0015, 0.0005, 1e-9, 0.9996, -0.0001, 123456.7895, 5e11 + 0.0004, 1e15, 3.0, 0.0, -0.0]
+    values += [rng.randrange(10**7) / 2000 for _ in range(3000)] + [rng.gauss(0, 1e5) for _ in range(3000)]
+    values = [v for v in values if Fraction(v) * 2000 % 2 != 1]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select("v", formatting.signed_mean(F.col("v")).alias("text"))
+    assert [r["text"] for r in df.collect() if r["text"] != f"{r['v']:+.3f}"] == []

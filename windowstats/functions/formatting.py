@@ -24,12 +24,34 @@ def count_line(label: Column, elements: Column) -> Column:
     return F.format_string("Window [%s] has %d elements", label, elements)
 
 
+#: From this size on, doubles are too coarse for thousandths to be cut off one by one.
+_COARSE = 1e12
+
+
+def _thousandths(size: Column) -> Column:
+    """The nearest number of thousandths, by the exact value of the double.
+
+    Its shortest decimal text can lie on a half that the double itself is just
+    below.  Split into a high and a low part, the double times 1000 is exact.
+    """
+    product, spread = size * 1000.0, size * 134217729.0
+    high = spread - (spread - size)
+    rest = (high * 1000.0 - product) + (size - high) * 1000.0
+    below = F.floor(product)
+    return below + F.when((product - below - 0.5) + rest >= 0, 1).otherwise(0)
+
+
 def signed_mean(mean: Column) -> Column:
     """Mean with explicit sign and three decimals; +nan, +inf and -inf spelled out."""
+    count = _thousandths(F.abs(mean))
+    sign = F.when(mean.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit("+"))
+    whole = F.floor(count / 1000).cast("string")
+    exact = F.concat(sign, whole, F.lit("."), F.lpad((count % 1000).cast("string"), 3, "0"))
     return (
         F.when(F.isnan(mean), F.lit("+nan"))
         .when(mean == float("inf"), F.lit("+inf"))
         .when(mean == float("-inf"), F.lit("-inf"))
+        .when(F.abs(mean) < _COARSE, exact)
         .otherwise(F.format_string("%+.3f", mean))
     )
 
