@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windowstats.operators import aggregate, ingest
 from windowstats.operators.windows import DEFAULT_SIZE
+from windowstats.settings import few_state_partitions
 
 READING = "publish_time timestamp, id long, event_time timestamp, value double"
 
@@ -57,4 +58,5 @@ def start_clocked_stats(
         closed.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = bands.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return (writer.trigger(availableNow=True) if once else writer).start()
+    with few_state_partitions(messages.sparkSession):
+        return (writer.trigger(availableNow=True) if once else writer).start()
