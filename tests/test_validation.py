@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -279,3 +280,11 @@ def test_payloads_cannot_write_the_parser_s_own_marks(spark):
     rows = [(i, bytearray(t.encode())) for i, t in enumerate(texts)]
     found = ingest.classify_payloads(spark.createDataFrame(rows, "seq long, payload binary"), ["seq", "exception_type"]).collect()
     assert {r["seq"]: r["exception_type"] for r in found} == {0: None, 1: "JSONDecodeError", 2: "ValidationError", 3: None}
+
+
+@pytest.mark.parametrize("job", [ingest.classify_payloads, ingest.parse_messages, ingest.dead_letters, ingest.coerced_fields])
+def test_generated_methods_are_compiled(spark, capsys, job):
+    """The JVM compiles methods of up to 8,000 bytes; longer ones are interpreted, which takes twice as long."""
+    job(_messages(spark, [_b(BASE)])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8_000
